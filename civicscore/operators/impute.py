@@ -14,10 +14,12 @@ digits) plus a global row, so it is broadcast.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicscore.operators.history import n_eligible_expr
+from civicscore.operators.history import n_eligible_expr, n_voted_expr
 from civicscore.spec import IMPUTED_TURNOUT, N_ELIGIBLE, NORMALIZED_TURNOUT, YEAR_OF_BIRTH, VoterSpec
 
 
@@ -46,3 +48,150 @@ def impute_recent_registrants(scored: DataFrame, spec: VoterSpec) -> DataFrame:
     shrunk = (n * F.col("__s") + (F.lit(k) - n) * m) / F.lit(float(k))
     imputed = F.when(F.col("__m_all").isNull(), F.lit(None).cast("double")).when(established, F.col("__s")).otherwise(shrunk)
     return joined.withColumn(IMPUTED_TURNOUT, imputed).drop("__decade", "__s", "__m_decade", "__m_all")
+
+
+# Beta-binomial prior ---------------------------------------------------------------
+#
+# For voters with n eligible elections and x votes, the beta-binomial likelihood of
+# a prior Beta(alpha, beta) depends on the data only through the histogram of
+# (n, x) pairs. Spark reduces each birth decade to that histogram (at most
+# E * (E + 3) / 2 rows, whatever the number of voters), and the maximization then
+# runs per decade on the histogram alone.
+
+PRIOR_SCHEMA = "birth_decade int, voters bigint, alpha double, beta double, prior_mean double"
+
+
+def _tallies(n: np.ndarray, x: np.ndarray, w: np.ndarray):
+    """Weights of the log terms: A[i] = #(x > i), B[i] = #(n - x > i), N[i] = #(n > i)."""
+    top = int(n.max()) if len(n) else 0
+    i = np.arange(top)[:, None]
+    a = ((x[None, :] > i) * w[None, :]).sum(axis=1)
+    b = (((n - x)[None, :] > i) * w[None, :]).sum(axis=1)
+    t = ((n[None, :] > i) * w[None, :]).sum(axis=1)
+    return np.arange(top, dtype=float), a, b, t
+
+
+def _loglik(la, lb, i, A, B, N):
+    a, b = np.exp(la), np.exp(lb)
+    return (
+        (A * np.log(a[..., None] + i)).sum(-1)
+        + (B * np.log(b[..., None] + i)).sum(-1)
+        - (N * np.log(a[..., None] + b[..., None] + i)).sum(-1)
+    )
+
+
+def _newton(la, lb, i, A, B, N, steps=200):
+    """Newton ascent in (log alpha, log beta) with backtracking; returns the end point."""
+    f = _loglik(np.array(la), np.array(lb), i, A, B, N)
+    for _ in range(steps):
+        a, b = np.exp(la), np.exp(lb)
+        da, db, dab = 1.0 / (a + i), 1.0 / (b + i), 1.0 / (a + b + i)
+        ga = (A * da).sum() - (N * dab).sum()
+        gb = (B * db).sum() - (N * dab).sum()
+        haa = -(A * da * da).sum() + (N * dab * dab).sum()
+        hbb = -(B * db * db).sum() + (N * dab * dab).sum()
+        hab = (N * dab * dab).sum()
+        # Chain rule to log coordinates.
+        g = np.array([ga * a, gb * b])
+        h = np.array([[haa * a * a + ga * a, hab * a * b], [hab * a * b, hbb * b * b + gb * b]])
+        try:
+            step = -np.linalg.solve(h, g)
+            if g @ step <= 0:
+                step = g / max(np.abs(g).max(), 1.0)
+        except np.linalg.LinAlgError:
+            step = g / max(np.abs(g).max(), 1.0)
+        step = np.clip(step, -5.0, 5.0)
+        t = 1.0
+        while t > 1e-10:
+            nla, nlb = la + t * step[0], lb + t * step[1]
+            nf = _loglik(np.array(nla), np.array(nlb), i, A, B, N)
+            if nf >= f:
+                break
+            t /= 2
+        else:
+            break
+        moved = max(abs(nla - la), abs(nlb - lb))
+        la, lb, f = nla, nlb, nf
+        if moved < 1e-12:
+            break
+    return la, lb
+
+
+def fit_beta_binomial(n: np.ndarray, x: np.ndarray, w: np.ndarray, bound: float = 1e7):
+    """Maximum-likelihood ``(alpha, beta)`` for counts ``x`` out of ``n``, weighted by ``w``.
+
+    Returns ``(None, None)`` when the likelihood has no finite maximizer: all-zero or
+    all-full histories push a parameter to 0, and histories less spread than a
+    binomial push both to infinity.
+    """
+    i, A, B, N = _tallies(n, x, w)
+    if len(i) == 0 or A.sum() == 0 or B.sum() == 0:
+        return None, None
+    # Coarse grid over mean and concentration, then Newton from the best point.
+    mu = 1.0 / (1.0 + np.exp(-np.linspace(-9, 9, 37)))
+    s = np.exp(np.linspace(-6, np.log(bound), 60))
+    mm, ss = np.meshgrid(mu, s)
+    grid = _loglik(np.log(mm * ss), np.log((1 - mm) * ss), i, A, B, N)
+    k = np.unravel_index(np.argmax(grid), grid.shape)
+    la, lb = np.log(mm[k] * ss[k]), np.log((1 - mm[k]) * ss[k])
+    la, lb = _newton(la, lb, i, A, B, N)
+    a, b = float(np.exp(la)), float(np.exp(lb))
+    if not (np.isfinite(a) and np.isfinite(b)) or a + b > bound or min(a, b) < 1e-8:
+        return None, None
+    return a, b
+
+
+def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    decade = int(pdf["birth_decade"].iloc[0])
+    n = pdf["n"].to_numpy(dtype=np.int64)
+    x = pdf["x"].to_numpy(dtype=np.int64)
+    w = pdf["w"].to_numpy(dtype=float)
+    alpha, beta = fit_beta_binomial(n, x, w)
+    mean = None if alpha is None else alpha / (alpha + beta)
+    return pd.DataFrame(
+        {
+            "birth_decade": [decade],
+            "voters": [int(w.sum())],
+            "alpha": [alpha],
+            "beta": [beta],
+            "prior_mean": [mean],
+        }
+    )
+
+
+def history_counts(cleaned: DataFrame, spec: VoterSpec) -> DataFrame:
+    """Add ``n_eligible``, ``n_voted`` and ``birth_decade`` (e.g. 1980) to cleaned rows."""
+    return cleaned.select(
+        "*",
+        n_eligible_expr(spec).alias(N_ELIGIBLE),
+        n_voted_expr(spec).alias("n_voted"),
+        (F.floor(F.col(YEAR_OF_BIRTH) / 10) * 10).cast("int").alias("birth_decade"),
+    )
+
+
+def fit_beta_prior(counted: DataFrame) -> DataFrame:
+    """Per birth decade: voters with ``n_eligible >= 1`` and the fitted Beta prior.
+
+    ``counted`` carries ``birth_decade``, ``n_eligible`` and ``n_voted``. Spark
+    aggregates it to the (decade, n, x) histogram; each decade's histogram is fitted
+    in one ``applyInPandas`` group of bounded size.
+    """
+    hist = (
+        counted.where(F.col(N_ELIGIBLE) >= 1)
+        .groupBy("birth_decade", F.col(N_ELIGIBLE).alias("n"), F.col("n_voted").alias("x"))
+        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+    )
+    return hist.groupBy("birth_decade").applyInPandas(_fit_group, PRIOR_SCHEMA)
+
+
+def bayes_smoothed_turnout(counted: DataFrame, prior: DataFrame) -> DataFrame:
+    """Posterior mean turnout ``(n_voted + alpha) / (n_eligible + alpha + beta)`` per row.
+
+    The prior has one row per birth decade (at most 1,000 for four-digit years) and
+    is broadcast. A row with no eligible election gets the prior mean; a decade
+    without a finite prior gives null.
+    """
+    p = F.broadcast(prior.select("birth_decade", "alpha", "beta"))
+    joined = counted.join(p, "birth_decade", "left")
+    smoothed = (F.col("n_voted") + F.col("alpha")) / (F.col(N_ELIGIBLE) + F.col("alpha") + F.col("beta"))
+    return joined.withColumn("smoothed_turnout", smoothed)
