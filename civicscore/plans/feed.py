@@ -12,7 +12,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import output_path, write_table
+from civicscore.session import job_path, write_table
 from civicscore.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def vote_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_vote_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed without re-delivered copies, written and returned."""
     out = ops.dedupe_vote_history(vote_history(spark, source_dir))
-    return write_table(out, output_dir or output_path(spark, "dedupe_vote_history", "records"))
+    return write_table(out, output_dir or job_path(spark, "dedupe_vote_history", source_dir, "records"))
 
 
 def final_vote_record(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def build_history_from_feed(spark: SparkSession, source_dir: str, output_dir: st
     """The feed pivoted to one wide history row per voter with a counted record, written and returned."""
     spec = voter_spec(spark, source_dir)
     wide = ops.build_history_from_feed(vote_history(spark, source_dir), spec)
-    return write_table(wide, output_dir or output_path(spark, "build_history_from_feed", "history"))
+    return write_table(wide, output_dir or job_path(spark, "build_history_from_feed", source_dir, "history"))
 
 
 def reconcile_history_with_file(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,4 +87,4 @@ def score_from_history_feed(spark: SparkSession, source_dir: str, output_dir: st
     history = ops.build_history_from_feed(vote_history(spark, source_dir), spec)
     rows = ops.replace_history_cells(voter_file(spark, source_dir), history, spec)
     scored = score_distinct(rows, spec).select(*short_score_columns(spec))
-    return write_table(scored, output_dir or output_path(spark, "score_from_history_feed", "scored"))
+    return write_table(scored, output_dir or job_path(spark, "score_from_history_feed", source_dir, "scored"))

@@ -12,7 +12,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import output_path, write_table
+from civicscore.session import job_path, write_table
 from civicscore.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def apply_registration_changes(spark: SparkSession, source_dir: str, output_dir:
 
     The result depends only on the inputs, so a rerun after a stop writes the same table.
     """
-    out = output_dir or output_path(spark, "apply_registration_changes", "current")
+    out = output_dir or job_path(spark, "apply_registration_changes", source_dir, "current")
     return write_table(current_registrations(spark, source_dir), out)
 
 
@@ -53,4 +53,4 @@ def score_current_registrations(spark: SparkSession, source_dir: str, output_dir
     """Score the registrations as they stand after the change feed; written and returned."""
     spec = voter_spec(spark, source_dir)
     scored = score_distinct(current_registrations(spark, source_dir), spec).select(*short_score_columns(spec))
-    return write_table(scored, output_dir or output_path(spark, "score_current_registrations", "scored"))
+    return write_table(scored, output_dir or job_path(spark, "score_current_registrations", source_dir, "scored"))

@@ -15,7 +15,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import output_path, write_table
+from civicscore.session import job_path, write_table
 from civicscore.sources.tables import read_table
 from civicscore.sources.voter_file import check_voter_columns, select_voter_columns
 from civicscore.spec import EFFECTIVE_REG_DATE, NORMALIZED_TURNOUT
@@ -112,7 +112,7 @@ def quarantine_unusable_registration(spark: SparkSession, source_dir: str, outpu
     Writes ``<out>/quarantine`` and ``<out>/clean`` and returns the quarantined rows.
     """
     spec = voter_spec(spark, source_dir)
-    out = output_dir or output_path(spark, "quarantine_unusable_registration")
+    out = output_dir or job_path(spark, "quarantine_unusable_registration", source_dir)
     quarantined, clean = quality.split_unusable_registration(voter_file(spark, source_dir), spec)
     write_table(clean, out + "/clean")
     written = write_table(quarantined, out + "/quarantine")
@@ -141,7 +141,7 @@ def turnout_model_train(spark: SparkSession, source_dir: str, output_dir: str |
     ``<out>/predictions``; returns the predictions, one row per held-out voter.
     """
     spec = voter_spec(spark, source_dir)
-    out = output_dir or output_path(spark, "turnout_model_train")
+    out = output_dir or job_path(spark, "turnout_model_train", source_dir)
     vf = voter_file(spark, source_dir)
     rows = select_voter_columns(vf, spec, keep=("status", COUNTY))
     labels = read_table(spark, source_dir, TURNOUT_LABELS).select("voter_id", "voted")

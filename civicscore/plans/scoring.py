@@ -21,7 +21,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import output_path, write_table
+from civicscore.session import job_path, write_table
 from civicscore.sources.voter_file import check_voter_columns, select_voter_columns
 from civicscore.spec import EFFECTIVE_REG_DATE, YEAR_OF_BIRTH
 
@@ -147,7 +147,7 @@ def score_voter_file(spark: SparkSession, source_dir: str, output_dir: str | Non
     spec = voter_spec(spark, source_dir)
     prepared = prepare.prepare_voters(voter_file(spark, source_dir), spec)
     scored = scoring.score_voters(prepared, spec).select(*full_score_columns(spec))
-    return write_table(scored, output_dir or output_path(spark, "score_voter_file", "scored"))
+    return write_table(scored, output_dir or job_path(spark, "score_voter_file", source_dir, "scored"))
 
 
 def score_voter_file_dedup(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,7 +157,7 @@ def score_voter_file_dedup(spark: SparkSession, source_dir: str, output_dir: str
     ``n_copies``), replacing earlier runs, and returns the scored table.
     """
     spec = voter_spec(spark, source_dir)
-    out = output_dir or output_path(spark, "score_voter_file_dedup")
+    out = output_dir or job_path(spark, "score_voter_file_dedup", source_dir)
     k = distinct_kept(voter_file(spark, source_dir), spec)
     write_table(k.where(F.col("n_copies") > 1), out + "/quarantine")
     scored = scoring.score_voters(prepare.with_year_of_birth(k, spec), spec)
@@ -207,4 +207,4 @@ def score_and_impute(spark: SparkSession, source_dir: str, output_dir: str | Non
     imputed = impute_scores(scored, spec).select(
         *short_score_columns(spec), "n_eligible", "imputed_turnout"
     )
-    return write_table(imputed, output_dir or output_path(spark, "score_and_impute", "scored"))
+    return write_table(imputed, output_dir or job_path(spark, "score_and_impute", source_dir, "scored"))

@@ -8,6 +8,7 @@ its own, created on first use.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), _OUTPUT_ROOT, *parts])
 
 
+def source_key(source_dir: str) -> str:
+    """A short stable name for a data directory, so outputs of different inputs never mix."""
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def job_path(spark: SparkSession, job: str, source_dir: str, *parts: str) -> str:
+    """The output folder of ``job`` run on ``source_dir``: stable across runs and restarts."""
+    return output_path(spark, job, source_key(source_dir), *parts)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder (for per-run intermediates)."""
     return output_path(spark, *parts, uuid.uuid4().hex)
