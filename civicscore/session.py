@@ -57,13 +57,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage: write ``df`` to the checkpoint folder and read it back.
+    """Cut the lineage: write ``df`` as a Parquet table under the shared folder and read it back.
 
-    Later passes read the checkpointed rows instead of recomputing the shuffle that
-    produced them, and a lost executor does not force a recomputation.
+    Later passes read the compact columnar copy (with column pruning) instead of
+    recomputing the shuffle that produced it, and a lost executor does not force a
+    recomputation. Each call writes a new folder under ``<shared>/civicscore/tmp``.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "tmp")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ from civicscore.session import job_path
 from civicscore.sources.tables import stream_path, table_path
 
 BUCKET = "voter_bucket"
-DEFAULT_BUCKETS = 256
+DEFAULT_BUCKETS = 64
 # Version of the table and checkpoint layout; a new layout starts from a new folder.
 STATE_LAYOUT = "v1"
 
@@ -45,8 +45,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
+    """Write one file per bucket: rows are first shuffled so each bucket lands in one task."""
     (
-        df.write.mode(mode)
+        df.repartition(BUCKET)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -82,7 +84,9 @@ def _upsert_batch(spark: SparkSession, out: str, buckets: int, columns: list[str
             in_touched = F.col(BUCKET).isin(touched)
             logged = spark.read.schema(log_schema).parquet(out + "/changes").where(in_touched)
             new = batch.join(logged.select("change_id"), "change_id", "left_anti")
-            new.select(*logged.columns).write.mode("append").partitionBy(BUCKET).parquet(out + "/changes")
+            new.select(*logged.columns).repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(
+                out + "/changes"
+            )
 
             base = spark.read.parquet(out + "/base").where(in_touched).drop(BUCKET)
             seen = spark.read.schema(log_schema).parquet(out + "/changes").where(in_touched).drop(BUCKET)
