@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicscore.functions.dates import date_literal
+from civicscore.sources.voter_file import _q
 from civicscore.spec import VoterSpec
 
 COUNTED_STATUSES = ("ACCEPTED", "CURED")
@@ -93,13 +94,16 @@ def build_history_from_feed(feed: DataFrame, spec: VoterSpec) -> DataFrame:
     """
     counted = feed.where(is_counted() & F.col("election_code").isin(list(spec.election_codes)))
     level = F.when(F.col("vote_method") == F.lit(ABSENTEE), F.lit(2)).otherwise(F.lit(1))
-    aggs = [F.max(F.when(F.col("election_code") == F.lit(e.code), level)).alias(e.code) for e in spec.elections]
+    aggs = [
+        F.max(F.when(F.col("election_code") == F.lit(e.code), level)).alias(f"__e{i}")
+        for i, e in enumerate(spec.elections)
+    ]
     wide = counted.groupBy("voter_id").agg(*aggs)
     return wide.select(
         "voter_id",
         *[
-            F.when(F.col(e.code) == 2, F.lit("A")).when(F.col(e.code) == 1, F.lit("Y")).alias(e.code)
-            for e in spec.elections
+            F.when(F.col(f"__e{i}") == 2, F.lit("A")).when(F.col(f"__e{i}") == 1, F.lit("Y")).alias(e.code)
+            for i, e in enumerate(spec.elections)
         ],
     )
 
@@ -107,7 +111,9 @@ def build_history_from_feed(feed: DataFrame, spec: VoterSpec) -> DataFrame:
 def voted_by_voter(feed: DataFrame, spec: VoterSpec) -> DataFrame:
     """Per voter with a counted record: one boolean per calendar election."""
     counted = feed.where(is_counted())
-    aggs = [F.bool_or(F.col("election_code") == F.lit(e.code)).alias(e.code) for e in spec.elections]
+    aggs = [
+        F.bool_or(F.col("election_code") == F.lit(e.code)).alias(f"__h{i}") for i, e in enumerate(spec.elections)
+    ]
     return counted.groupBy("voter_id").agg(*aggs)
 
 
@@ -117,23 +123,21 @@ def reconcile_history_with_file(voters: DataFrame, feed: DataFrame, spec: VoterS
     Both sides are first reduced to one row per voter, then joined on ``voter_id``;
     the result is unpivoted to pairs only after the join.
     """
-    voted = [F.col(c).isin(list(spec.voted_values)) for c in spec.election_codes]
+    voted = [F.col(_q(c)).isin(list(spec.voted_values)) for c in spec.election_codes]
     file_side = voters.groupBy("voter_id").agg(
-        *[F.coalesce(F.bool_or(v), F.lit(False)).alias("f_" + e.code) for v, e in zip(voted, spec.elections)]
-    )
-    feed_side = voted_by_voter(feed, spec).select(
-        "voter_id", *[F.col(e.code).alias("h_" + e.code) for e in spec.elections]
+        *[F.coalesce(F.bool_or(v), F.lit(False)).alias(f"__f{i}") for i, v in enumerate(voted)]
     )
+    feed_side = voted_by_voter(feed, spec)
     joined = file_side.join(feed_side, "voter_id", "left")
     pairs = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(e.code).alias("election_code"),
-                    F.col("f_" + e.code).alias("file_voted"),
-                    F.coalesce(F.col("h_" + e.code), F.lit(False)).alias("feed_voted"),
+                    F.col(f"__f{i}").alias("file_voted"),
+                    F.coalesce(F.col(f"__h{i}"), F.lit(False)).alias("feed_voted"),
                 )
-                for e in spec.elections
+                for i, e in enumerate(spec.elections)
             ]
         )
     )
@@ -245,8 +249,8 @@ def replace_history_cells(voters: DataFrame, history: DataFrame, spec: VoterSpec
     Voters without a counted record get null cells. ``history`` has one row per voter,
     so this is a left join that keeps the voter-file row count.
     """
-    renamed = history.select("voter_id", *[F.col(c).alias("__h_" + c) for c in spec.election_codes])
+    renamed = history.select("voter_id", *[F.col(_q(c)).alias(f"__h{i}") for i, c in enumerate(spec.election_codes)])
     joined = voters.drop(*spec.election_codes).join(renamed, "voter_id", "left")
-    restored = [F.col("__h_" + c).alias(c) for c in spec.election_codes]
-    others = [F.col(c) for c in voters.columns if c not in spec.election_codes]
+    restored = [F.col(f"__h{i}").alias(c) for i, c in enumerate(spec.election_codes)]
+    others = [F.col(_q(c)) for c in voters.columns if c not in spec.election_codes]
     return joined.select(*others, *restored)

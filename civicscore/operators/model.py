@@ -34,11 +34,11 @@ def turnout_features(voters: DataFrame, spec: VoterSpec) -> tuple[DataFrame, lis
     reg = registration_date_expr(spec)
     cols: dict = {}
     voted_flags = []
-    for e in spec.elections:
+    for i, e in enumerate(spec.elections):
         cell = F.col(_q(e.code))
         v = is_voted(cell, spec.voted_values).cast("double")
-        cols["f_voted_" + e.code] = v
-        cols["f_present_" + e.code] = present(cell, spec.missing_text).cast("double")
+        cols[f"f_voted_{i}"] = v
+        cols[f"f_present_{i}"] = present(cell, spec.missing_text).cast("double")
         voted_flags.append(v)
     cols["f_n_voted"] = sum(voted_flags, F.lit(0.0))
     cols["f_n_recent"] = sum(voted_flags[-RECENT_ELECTIONS:], F.lit(0.0))

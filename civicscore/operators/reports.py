@@ -18,19 +18,19 @@ def _election_counts(df: DataFrame, spec: VoterSpec, group_cols: list) -> DataFr
     small result: the voters are never exploded to one row per election.
     """
     aggs = []
-    for e in spec.elections:
+    for i, e in enumerate(spec.elections):
         c = F.col(_q(e.cleaned))
-        aggs += [F.count(c).alias("__n_" + e.code), F.coalesce(F.sum(c), F.lit(0)).alias("__v_" + e.code)]
+        aggs += [F.count(c).alias(f"__n{i}"), F.coalesce(F.sum(c), F.lit(0)).alias(f"__v{i}")]
     grouped = df.groupBy(*group_cols).agg(*aggs)
-    keys = [c for c in grouped.columns if not c.startswith("__")]
+    keys = [_q(c) for c in grouped.columns if not c.startswith("__")]
     structs = F.array(
         *[
             F.struct(
                 F.lit(e.code).alias("election"),
-                F.col("__n_" + e.code).cast("bigint").alias("eligible"),
-                F.col("__v_" + e.code).cast("bigint").alias("voted"),
+                F.col(f"__n{i}").cast("bigint").alias("eligible"),
+                F.col(f"__v{i}").cast("bigint").alias("voted"),
             )
-            for e in spec.elections
+            for i, e in enumerate(spec.elections)
         ]
     )
     long = grouped.select(*keys, F.explode(structs).alias("x")).select(*keys, "x.*")

@@ -7,9 +7,9 @@ Scoring makes three passes over the voters whatever the number of elections:
 3. the output, which meets both small results through broadcast joins.
 
 Both small results have a size fixed by the calendar, not by the data, so
-broadcasting them is safe at any scale. The reference-style ``MAX() OVER
-(PARTITION BY cohort)`` window would send every voter of a cohort to one task;
-the aggregate-then-join form keeps normalization fully parallel.
+broadcasting them is safe at any scale. A ``MAX() OVER (PARTITION BY cohort)``
+window would send every voter of a cohort to one task; the aggregate-then-join
+form keeps normalization fully parallel.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ _W = "__w_"
 def _counts_row(cleaned: DataFrame, spec: VoterSpec) -> DataFrame:
     """One row holding, per election, the eligible count and the voted count."""
     aggs = []
-    for e in spec.elections:
+    for i, e in enumerate(spec.elections):
         c = F.col(_q(e.cleaned))
-        aggs.append(F.count(c).cast("bigint").alias(f"__n_{e.code}"))
-        aggs.append(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(f"__v_{e.code}"))
+        aggs.append(F.count(c).cast("bigint").alias(f"__n{i}"))
+        aggs.append(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(f"__v{i}"))
     return cleaned.agg(*aggs)
 
 
@@ -53,10 +53,10 @@ def election_weights(cleaned: DataFrame, spec: VoterSpec) -> DataFrame:
         F.struct(
             F.lit(e.code).alias("election"),
             date_literal(e.date).alias("election_date"),
-            F.col(f"__n_{e.code}").alias("eligible"),
-            F.col(f"__v_{e.code}").alias("voted"),
+            F.col(f"__n{i}").alias("eligible"),
+            F.col(f"__v{i}").alias("voted"),
         )
-        for e in spec.elections
+        for i, e in enumerate(spec.elections)
     ]
     long = row.select(F.explode(F.array(*structs)).alias("w")).select("w.*")
     rate = F.try_divide(F.col("voted").cast("double"), F.col("eligible").cast("double"))
@@ -68,11 +68,10 @@ def weights_row(cleaned: DataFrame, spec: VoterSpec) -> DataFrame:
     row = _counts_row(cleaned, spec)
     return row.select(
         *[
-            (
-                F.lit(1.0)
-                - F.try_divide(F.col(f"__v_{e.code}").cast("double"), F.col(f"__n_{e.code}").cast("double"))
-            ).alias(_W + e.code)
-            for e in spec.elections
+            (F.lit(1.0) - F.try_divide(F.col(f"__v{i}").cast("double"), F.col(f"__n{i}").cast("double"))).alias(
+                f"{_W}{i}"
+            )
+            for i in range(len(spec.elections))
         ]
     )
 
@@ -87,9 +86,9 @@ def with_weighted_votes(cleaned: DataFrame, spec: VoterSpec, weights: DataFrame
         weights = weights_row(cleaned, spec)
     joined = cleaned.crossJoin(F.broadcast(weights))
     joined = joined.withColumns(
-        {e.weighted: (F.col(_q(e.cleaned)).cast("double") * F.col(_W + e.code)) for e in spec.elections}
+        {e.weighted: (F.col(_q(e.cleaned)).cast("double") * F.col(f"{_W}{i}")) for i, e in enumerate(spec.elections)}
     )
-    return joined.drop(*[_W + e.code for e in spec.elections])
+    return joined.drop(*[f"{_W}{i}" for i in range(len(spec.elections))])
 
 
 def weighted_turnout_expr(spec: VoterSpec):
