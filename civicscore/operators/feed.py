@@ -33,9 +33,14 @@ FEED_COLUMNS = (
 )
 
 
+def counted_filter(status: str = "ballot_status") -> Column:
+    """Filter predicate: the status is exactly a counted one (a bare ``IN``, pushed to the scan)."""
+    return F.col(status).isin(list(COUNTED_STATUSES))
+
+
 def is_counted(status: str = "ballot_status") -> Column:
     """Never null: the ballot status is exactly one of the counted statuses."""
-    return F.coalesce(F.col(status).isin(list(COUNTED_STATUSES)), F.lit(False))
+    return F.coalesce(counted_filter(status), F.lit(False))
 
 
 def election_day(spec: VoterSpec, code: str = "election_code") -> Column:
@@ -92,7 +97,7 @@ def build_history_from_feed(feed: DataFrame, spec: VoterSpec) -> DataFrame:
     The cell is ``'A'`` when a counted record for the election was absentee, ``'Y'``
     for any other counted record, null otherwise.
     """
-    counted = feed.where(is_counted() & F.col("election_code").isin(list(spec.election_codes)))
+    counted = feed.where(counted_filter() & F.col("election_code").isin(list(spec.election_codes)))
     level = F.when(F.col("vote_method") == F.lit(ABSENTEE), F.lit(2)).otherwise(F.lit(1))
     aggs = [
         F.max(F.when(F.col("election_code") == F.lit(e.code), level)).alias(f"__e{i}")
@@ -110,7 +115,7 @@ def build_history_from_feed(feed: DataFrame, spec: VoterSpec) -> DataFrame:
 
 def voted_by_voter(feed: DataFrame, spec: VoterSpec) -> DataFrame:
     """Per voter with a counted record: one boolean per calendar election."""
-    counted = feed.where(is_counted())
+    counted = feed.where(counted_filter())
     aggs = [
         F.bool_or(F.col("election_code") == F.lit(e.code)).alias(f"__h{i}") for i, e in enumerate(spec.elections)
     ]
@@ -164,7 +169,7 @@ def turnout_by_county_election(feed: DataFrame) -> DataFrame:
     Distinct counts are planned by Spark as an expand-then-aggregate, which spreads
     a county holding a large share of the records over many tasks.
     """
-    counted = feed.where(is_counted())
+    counted = feed.where(counted_filter())
     return counted.groupBy("election_code", "county_code").agg(
         F.countDistinct("voter_id").alias("voters"),
         F.countDistinct(F.when(F.col("vote_method") == F.lit(ABSENTEE), F.col("voter_id"))).alias(
@@ -200,7 +205,7 @@ def early_vote_cumulative(feed: DataFrame, spec: VoterSpec) -> DataFrame:
     """
     day = election_day(spec)
     record_date = F.to_date(F.col("recorded_at"))
-    early = feed.where(is_counted() & day.isNotNull() & (record_date <= day))
+    early = feed.where(counted_filter() & day.isNotNull() & (record_date <= day))
     daily = early.groupBy("election_code", record_date.alias("record_date")).agg(
         F.countDistinct("record_id").alias("n_records")
     )
@@ -212,7 +217,7 @@ def early_vote_cumulative(feed: DataFrame, spec: VoterSpec) -> DataFrame:
 
 def multiple_counted_ballots(feed: DataFrame) -> DataFrame:
     """Voters with two or more distinct counted records in one election."""
-    counted = feed.where(is_counted())
+    counted = feed.where(counted_filter())
     per_pair = counted.groupBy("voter_id", "election_code").agg(
         F.countDistinct("record_id").alias("n_counted"),
         F.min("recorded_at").alias("first_recorded_at"),

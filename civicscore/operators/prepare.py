@@ -13,15 +13,16 @@ N_COPIES = "n_copies"
 
 
 def party_kept(spec: VoterSpec):
-    """Never-null predicate: the party is exactly one of the listed parties.
+    """Predicate: the party is exactly one of the listed parties (null for a null party).
 
-    Case and white space count and a null party is dropped. With no party list every
-    row is kept.
+    Case and white space count; a null party is never kept (a filter drops null). It is
+    a bare ``IN`` so that it reaches the Parquet scan as a pushed filter. With no party
+    list every row is kept.
     """
     parties = spec.party_filter
     if parties is None:
         return F.lit(True)
-    return F.coalesce(F.col(_q(spec.party_col)).isin(list(parties)), F.lit(False))
+    return F.col(_q(spec.party_col)).isin(list(parties))
 
 
 def filter_parties(df: DataFrame, spec: VoterSpec) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicscore.operators.feed import FEED_COLUMNS, LATE_AFTER_DAYS, election_day, is_counted
+from civicscore.operators.feed import FEED_COLUMNS, LATE_AFTER_DAYS, counted_filter, election_day
 from civicscore.plans.common import VOTE_HISTORY, voter_spec
 from civicscore.session import job_path
 from civicscore.sources.tables import stream_path, table_path
@@ -100,7 +100,7 @@ def stream_turnout_counts(spark: SparkSession, source_dir: str, output_dir: str
     spec = voter_spec(spark, source_dir)
     out = output_dir or job_path(spark, "stream_turnout_counts", source_dir, STATE_LAYOUT)
     feed = read_feed_stream(spark, source_dir)
-    good = feed.where(is_counted() & on_time(spec))
+    good = feed.where(counted_filter() & on_time(spec))
     keys = ["election_code", "county_code"]
 
     records = good.dropDuplicates(["record_id"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
