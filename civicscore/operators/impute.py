@@ -35,18 +35,23 @@ def impute_recent_registrants(scored: DataFrame, spec: VoterSpec) -> DataFrame:
     """
     k = spec.num_valid
     df = scored.withColumn(N_ELIGIBLE, n_eligible_expr(spec)).withColumn("__decade", birth_decade())
-    s = F.coalesce(F.col(NORMALIZED_TURNOUT), F.lit(0.0))
+    df = df.withColumn("__s", F.coalesce(F.col(NORMALIZED_TURNOUT), F.lit(0.0)))
     established = F.col(N_ELIGIBLE) >= k
-    df = df.withColumn("__s", s)
-    decade_means = (
-        df.where(established).groupBy("__decade").agg(F.avg("__s").alias("__m_decade"))
+    # One aggregate per decade; the overall mean comes from the same (tiny) result.
+    stats = df.where(established).groupBy("__decade").agg(
+        F.sum("__s").alias("__sum"), F.count(F.lit(1)).alias("__cnt")
     )
-    overall = df.where(established).agg(F.avg("__s").alias("__m_all"))
+    decade_means = stats.select("__decade", (F.col("__sum") / F.col("__cnt")).alias("__m_decade"))
+    overall = stats.agg((F.sum("__sum") / F.sum("__cnt")).alias("__m_all"))
     joined = df.join(F.broadcast(decade_means), "__decade", "left").crossJoin(F.broadcast(overall))
     m = F.coalesce(F.col("__m_decade"), F.col("__m_all"))
     n = F.col(N_ELIGIBLE)
     shrunk = (n * F.col("__s") + (F.lit(k) - n) * m) / F.lit(float(k))
-    imputed = F.when(F.col("__m_all").isNull(), F.lit(None).cast("double")).when(established, F.col("__s")).otherwise(shrunk)
+    imputed = (
+        F.when(F.col("__m_all").isNull(), F.lit(None).cast("double"))
+        .when(established, F.col("__s"))
+        .otherwise(shrunk)
+    )
     return joined.withColumn(IMPUTED_TURNOUT, imputed).drop("__decade", "__s", "__m_decade", "__m_all")
 
 

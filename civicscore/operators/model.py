@@ -58,7 +58,7 @@ def train_turnout_model(examples: DataFrame, features: list[str], label: str = "
     """Fit the assembler and a logistic regression on labeled rows."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(
-        featuresCol="features", labelCol=label, maxIter=100, regParam=1e-4, standardization=True
+        featuresCol="features", labelCol=label, maxIter=30, tol=1e-6, regParam=1e-4, standardization=True
     )
     return Pipeline(stages=[assembler, lr]).fit(examples.withColumn(label, F.col(label).cast("double")))
 
