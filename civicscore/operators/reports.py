@@ -159,3 +159,31 @@ def county_party_rollup(voters: DataFrame, voted_values=("Y", "A"), election: st
     return rolled.select(
         level.alias("grouping_level"), "county_code", "party", "n_rows", "n_voted_" + election
     )
+
+
+def score_auc(labeled: DataFrame, score_cols: list[str], label_col: str = "voted") -> DataFrame:
+    """Per score column: labeled rows, how many voted, and the area under the ROC curve.
+
+    ``labeled`` holds one row per scored voter with its 0/1 outcome; a null score is read
+    as 0 (no evidence of turnout). The curve is computed exactly (no binning) by Spark
+    ML's evaluator, which groups rows by distinct score and sorts those across tasks.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from civicscore.session import materialize
+
+    spark = labeled.sparkSession
+    # Each curve is one pass; read them from one written copy, not the whole lineage.
+    labeled = materialize(labeled.select(*[_q(c) for c in score_cols], _q(label_col)))
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="__score", labelCol="__label", metricName="areaUnderROC", numBins=0
+    )
+    totals = labeled.agg(F.count(F.lit(1)).alias("n"), F.sum(label_col).alias("v")).first()
+    rows = []
+    for c in score_cols:
+        frame = labeled.select(
+            F.coalesce(F.col(_q(c)).cast("double"), F.lit(0.0)).alias("__score"),
+            F.col(label_col).cast("double").alias("__label"),
+        )
+        rows.append((c, int(totals["n"]), int(totals["v"] or 0), float(evaluator.evaluate(frame))))
+    return spark.createDataFrame(rows, "score string, voters bigint, voted bigint, auc double")

@@ -154,3 +154,21 @@ def turnout_model_train(spark: SparkSession, source_dir: str, output_dir: str |
         F.avg("p_vote").alias("p_vote"), F.max("voted").cast("int").alias("voted")
     )
     return write_table(per_voter, out + "/predictions")
+
+
+def turnout_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each turnout score ranks voters by observed next-election turnout (ROC AUC).
+
+    Scores: ``weighted_turnout``, ``normalized_turnout``, ``imputed_turnout`` (shrinkage
+    toward the birth decade) and ``smoothed_turnout`` (beta-binomial posterior mean), over
+    K rows whose voter has a label.
+    """
+    spec = voter_spec(spark, source_dir)
+    scored = impute.impute_recent_registrants(score_distinct(voter_file(spark, source_dir), spec), spec)
+    counted = impute.history_counts(scored.drop("n_eligible"), spec)
+    smoothed = impute.bayes_smoothed_turnout(counted, impute.fit_beta_prior(counted))
+    labels = read_table(spark, source_dir, TURNOUT_LABELS).select("voter_id", "voted")
+    labeled = smoothed.join(labels, "voter_id")
+    return reports.score_auc(
+        labeled, ["weighted_turnout", "normalized_turnout", "imputed_turnout", "smoothed_turnout"]
+    )
