@@ -153,29 +153,37 @@ def reconcile_history_with_file(voters: DataFrame, feed: DataFrame, spec: VoterS
 def history_voters_missing_from_file(voters: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed voters absent from the voter file, with their record and election counts.
 
-    The feed is reduced to one row per voter before the anti join.
+    The anti join runs first, on the four needed columns, so only the records of
+    missing voters reach the aggregate; their distinct counts then work on a small set.
     """
-    per_voter = feed.groupBy("voter_id").agg(
+    records = feed.select("voter_id", "record_id", "election_code", "recorded_at")
+    missing = records.join(voters.select("voter_id"), "voter_id", "left_anti")
+    return missing.groupBy("voter_id").agg(
         F.countDistinct("record_id").alias("n_records"),
         F.countDistinct("election_code").alias("n_elections"),
         F.max("recorded_at").alias("last_recorded_at"),
     )
-    return per_voter.join(voters.select("voter_id"), "voter_id", "left_anti")
 
 
 def turnout_by_county_election(feed: DataFrame) -> DataFrame:
     """Per election and county: voters, absentee voters and records among counted records.
 
-    Distinct counts are planned by Spark as an expand-then-aggregate, which spreads
-    a county holding a large share of the records over many tasks.
+    Two plain aggregations instead of three distinct counts: first one row per
+    (election, county, voter) with that voter's distinct records and whether one was
+    absentee, then the per-county sums. Both levels combine map-side, and the first is
+    keyed by voter, so a county holding a large share of the records is spread over
+    many tasks.
     """
     counted = feed.where(counted_filter())
-    return counted.groupBy("election_code", "county_code").agg(
-        F.countDistinct("voter_id").alias("voters"),
-        F.countDistinct(F.when(F.col("vote_method") == F.lit(ABSENTEE), F.col("voter_id"))).alias(
-            "absentee_voters"
-        ),
-        F.countDistinct("record_id").alias("records"),
+    absentee = F.col("vote_method") == F.lit(ABSENTEE)
+    per_voter = counted.groupBy("election_code", "county_code", "voter_id").agg(
+        F.countDistinct("record_id").alias("__records"),
+        F.coalesce(F.bool_or(absentee), F.lit(False)).alias("__absentee"),
+    )
+    return per_voter.groupBy("election_code", "county_code").agg(
+        F.count(F.lit(1)).alias("voters"),
+        F.count_if(F.col("__absentee")).alias("absentee_voters"),
+        F.sum("__records").cast("bigint").alias("records"),
     )
 
 
