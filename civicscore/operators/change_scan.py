@@ -1,0 +1,236 @@
+"""Running registration state after each change, by a range-partitioned scan.
+
+Each change of a voter opens a version whose values depend on every earlier change of
+that voter. A window per voter would put all changes of a voter in one task; here the
+changes are range-partitioned on ``(voter_id, changed_at, change_id)`` instead, so a
+voter with a huge number of changes spans several partitions, and each partition is
+scanned in order with ``mapInPandas``:
+
+1. every partition reports the state its last voter reaches, starting from nothing
+   (one small row per partition);
+2. the driver chains those reports in partition order, giving each partition the state
+   its first voter carries in from earlier partitions (a fold over one row per
+   partition, so its size is bounded by the partition count);
+3. every partition is scanned again from its carried-in state.
+
+The state of a voter after a change, as of that change:
+
+* ``n_removes``: REMOVE changes so far; the voter's file rows survive while it is 0;
+* ``has_new``: a NEW change came after the last REMOVE (a created row exists);
+* ``all_<c>``: the last non-null value of column ``c`` over all changes so far;
+* ``new_<c>``: the last non-null value of ``c`` at or after the first NEW following the
+  last REMOVE (the value of a created row).
+
+Within a partition the state is computed with vectorized pandas group operations
+(cumulative sums, cumulative max, forward fill), one group per voter.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from civicscore.session import shared_dir
+
+ORDER = ["voter_id", "changed_at", "change_id"]
+NEW, REMOVE = "NEW", "REMOVE"
+
+
+class State:
+    """The running state of one voter (see the module docstring)."""
+
+    __slots__ = ("voter", "n_removes", "has_new", "all", "new")
+
+    def __init__(self, voter, n_removes=0, has_new=False, all_values=None, new_values=None):
+        self.voter = voter
+        self.n_removes = int(n_removes)
+        self.has_new = bool(has_new)
+        self.all = dict(all_values or {})
+        self.new = dict(new_values or {})
+
+    def then(self, step: State, columns) -> State:
+        """The state after this one followed by ``step`` (a summary computed from nothing)."""
+        values = {c: step.all.get(c) if step.all.get(c) is not None else self.all.get(c) for c in columns}
+        if step.n_removes > 0:
+            return State(self.voter, self.n_removes + step.n_removes, step.has_new, values, step.new)
+        if self.has_new:
+            new = {c: step.all.get(c) if step.all.get(c) is not None else self.new.get(c) for c in columns}
+        else:
+            new = dict(step.new)
+        return State(self.voter, self.n_removes, self.has_new or step.has_new, values, new)
+
+
+def _null(v):
+    return v is None or (isinstance(v, float) and v != v) or v is pd.NaT
+
+
+def _scan(pdf: pd.DataFrame, carry: State | None, columns) -> tuple[pd.DataFrame, State]:
+    """Running state of each (sorted) row; ``carry`` is the state its first voter brings in."""
+    pdf = pdf.reset_index(drop=True)
+    is_remove = (pdf["change_type"] == REMOVE).astype("int64")
+    is_new = (pdf["change_type"] == NEW).astype("int64")
+    frame = pd.DataFrame({"voter_id": pdf["voter_id"], "__remove": is_remove, "__new": is_new})
+    for c in columns:
+        frame["__all_" + c] = pdf[c].astype(object)
+        frame["__new_" + c] = pdf[c].astype(object)
+    carried = carry is not None and len(pdf) and carry.voter == pdf["voter_id"].iloc[0]
+    if carried:
+        head = {"voter_id": carry.voter, "__remove": carry.n_removes, "__new": int(carry.has_new)}
+        for c in columns:
+            head["__all_" + c] = carry.all.get(c)
+            head["__new_" + c] = carry.new.get(c)
+        frame = pd.concat([pd.DataFrame([head]), frame], ignore_index=True)
+    seg = frame.groupby("voter_id", sort=False)["__remove"].cumsum()
+    keys = [frame["voter_id"], seg]
+    after_new = frame.groupby(keys, sort=False)["__new"].cummax().astype(bool)
+    out = pd.DataFrame({"n_removes": seg.astype("int64"), "has_new": after_new})
+    for c in columns:
+        out["all_" + c] = frame.groupby("voter_id", sort=False)["__all_" + c].ffill()
+        tail = frame["__new_" + c].where(after_new)
+        if carried:
+            tail.iloc[0] = frame["__new_" + c].iloc[0]
+        out["new_" + c] = tail.groupby(keys, sort=False).ffill()
+    if carried:
+        out = out.iloc[1:].reset_index(drop=True)
+    out = out.astype(object).where(out.notna(), None)
+    last = out.iloc[-1]
+    end = State(
+        pdf["voter_id"].iloc[-1],
+        last["n_removes"],
+        last["has_new"],
+        {c: last["all_" + c] for c in columns},
+        {c: last["new_" + c] for c in columns},
+    )
+    return out, end
+
+
+def _summaries(columns):
+    def summarize(batches):
+        carry, first, single, pid, first_at = None, None, True, None, None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            if first is None:
+                first, pid, first_at = pdf["voter_id"].iloc[0], int(pdf["__pid"].iloc[0]), pdf["changed_at"].iloc[0]
+            single = single and bool((pdf["voter_id"] == first).all())
+            _, carry = _scan(pdf, carry, columns)
+        if carry is None:
+            return
+        row = {
+            "pid": pid,
+            "first_voter": int(first),
+            "first_at": first_at,
+            "last_voter": int(carry.voter),
+            "single": single,
+            "n_removes": carry.n_removes,
+            "has_new": carry.has_new,
+        }
+        for c in columns:
+            row["all_" + c] = carry.all.get(c)
+            row["new_" + c] = carry.new.get(c)
+        yield pd.DataFrame([row])
+
+    return summarize
+
+
+def _chain(rows, columns) -> tuple[dict, dict]:
+    """Per partition: the state its first voter carries in, and the next partition's first row."""
+    rows = sorted(rows, key=lambda r: r["pid"])
+    carries, nexts = {}, {}
+    previous: State | None = None
+    for i, r in enumerate(rows):
+        pid = r["pid"]
+        carry = previous if previous is not None and previous.voter == r["first_voter"] else None
+        carries[pid] = carry
+        step = State(
+            r["last_voter"],
+            r["n_removes"],
+            r["has_new"],
+            {c: r["all_" + c] for c in columns},
+            {c: r["new_" + c] for c in columns},
+        )
+        previous = carry.then(step, columns) if carry is not None and r["single"] else step
+        if i + 1 < len(rows):
+            nexts[pid] = (rows[i + 1]["first_voter"], rows[i + 1]["first_at"])
+    return carries, nexts
+
+
+def _apply(carries, nexts, columns, out_cols):
+    def apply(batches):
+        carry, held = None, None
+        pid = None
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            if pid is None:
+                pid = int(pdf["__pid"].iloc[0])
+                carry = carries.get(pid)
+            states, carry = _scan(pdf, carry, columns)
+            states.insert(0, "voter_id", pdf["voter_id"].to_numpy())
+            states.insert(1, "change_id", pdf["change_id"].to_numpy())
+            states.insert(2, "changed_at", pdf["changed_at"].to_numpy())
+            nxt = pdf.groupby("voter_id", sort=False)["changed_at"].shift(-1)
+            states.insert(3, "valid_to", nxt.to_numpy())
+            if held is not None:
+                if held["voter_id"].iloc[-1] == states["voter_id"].iloc[0]:
+                    held.loc[held.index[-1], "valid_to"] = states["changed_at"].iloc[0]
+                yield held[out_cols]
+            held = states
+        if held is not None:
+            following = nexts.get(pid)
+            if following is not None and following[0] == held["voter_id"].iloc[-1]:
+                held.loc[held.index[-1], "valid_to"] = following[1]
+            yield held[out_cols]
+
+    return apply
+
+
+def change_states(changes: DataFrame, columns, partitions: int | None = None) -> DataFrame:
+    """One row per distinct change with the voter's state right after it and ``valid_to``.
+
+    ``changes`` holds ``voter_id``, ``change_id``, ``change_type``, ``changed_at`` and the
+    change columns; replayed copies (same ``change_id``) count once.
+    """
+    spark = changes.sparkSession
+    columns = list(columns)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        changes.dropDuplicates(["change_id"])
+        .select("voter_id", "change_id", "change_type", "changed_at", *columns)
+        .repartitionByRange(parts, *ORDER)
+        .sortWithinPartitions(*ORDER)
+    )
+    # Both scans must see the same partitions: checkpoint the ordered rows once.
+    shared_dir(spark)
+    ranged = ranged.checkpoint(eager=True).withColumn("__pid", F.spark_partition_id())
+
+    types = dict(changes.dtypes)
+    summary_schema = T.StructType(
+        [
+            T.StructField("pid", T.IntegerType()),
+            T.StructField("first_voter", T.LongType()),
+            T.StructField("first_at", changes.schema["changed_at"].dataType),
+            T.StructField("last_voter", T.LongType()),
+            T.StructField("single", T.BooleanType()),
+            T.StructField("n_removes", T.LongType()),
+            T.StructField("has_new", T.BooleanType()),
+        ]
+        + [T.StructField("all_" + c, changes.schema[c].dataType) for c in columns]
+        + [T.StructField("new_" + c, changes.schema[c].dataType) for c in columns]
+    )
+    # One row per partition: bounded by the partition count.
+    reports = ranged.mapInPandas(_summaries(columns), summary_schema).collect()
+    carries, nexts = _chain([r.asDict() for r in reports], columns)
+
+    out_cols = ["voter_id", "change_id", "changed_at", "valid_to", "n_removes", "has_new"]
+    out_cols += ["all_" + c for c in columns] + ["new_" + c for c in columns]
+    ts = types["changed_at"]
+    out_schema = (
+        f"voter_id bigint, change_id bigint, changed_at {ts}, valid_to {ts}, n_removes bigint, has_new boolean, "
+        + ", ".join(f"all_{c} {types[c]}" for c in columns)
+        + ", "
+        + ", ".join(f"new_{c} {types[c]}" for c in columns)
+    )
+    return ranged.mapInPandas(_apply(carries, nexts, columns, out_cols), out_schema)

@@ -25,9 +25,11 @@ copies of a change (same ``change_id``) change no max or min. The result:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicscore.operators.change_scan import change_states
+
 CHANGE_COLUMNS = ("party", "dob", "reg_date", "county_code", "precinct", "status", "res_address")
 NEW, UPDATE, REMOVE = "NEW", "UPDATE", "REMOVE"
 
@@ -123,7 +125,9 @@ def new_registrations_by_month(changes: DataFrame) -> DataFrame:
     return news.groupBy(month, F.col("county_code")).agg(F.countDistinct("voter_id").alias("new_voters"))
 
 
-def registration_history_scd2(voters: DataFrame, changes: DataFrame, change_columns=CHANGE_COLUMNS) -> DataFrame:
+def registration_history_scd2(
+    voters: DataFrame, changes: DataFrame, change_columns=CHANGE_COLUMNS, partitions: int | None = None
+) -> DataFrame:
     """Dated versions of each voter's registration, one row per version and row.
 
     Version 0 is the voter's distinct file rows, with ``valid_from`` null. Every change
@@ -134,53 +138,27 @@ def registration_history_scd2(voters: DataFrame, changes: DataFrame, change_colu
     ``changed_at`` of the voter's next change, null for the current version, which
     ``is_current`` marks.
 
-    Each version must see every earlier change of the voter, so the running state is
-    computed with windows per voter, ordered by ``(changed_at, change_id)``.
+    The state after each change comes from :func:`change_states`, a range-partitioned
+    scan, so a voter with a very large number of changes is spread over many tasks.
     """
-    key = _order_key()
-    ch = changes.dropDuplicates(["change_id"]).select(
-        "voter_id", "change_id", "change_type", "changed_at", *change_columns
-    )
-    per_voter = Window.partitionBy("voter_id").orderBy("changed_at", "change_id")
-    upto = per_voter.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ch = ch.withColumn("__key", key).withColumn(
-        "__seg", F.sum(F.when(F.col("change_type") == F.lit(REMOVE), 1).otherwise(0)).over(upto)
-    )
-    in_seg = Window.partitionBy("voter_id", "__seg").orderBy("changed_at", "change_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-
-    def last_nn(c, w):
-        latest = F.struct(F.col("__key").alias("k"), F.col(c).alias("v"))
-        return F.max(F.when(F.col(c).isNotNull(), latest)).over(w)
-
-    state = ch.select(
-        "voter_id",
-        "change_id",
-        "changed_at",
-        "__seg",
-        F.lead("changed_at").over(per_voter).alias("valid_to"),
-        F.min(F.when(F.col("change_type") == F.lit(NEW), F.col("__key"))).over(in_seg).alias("__first_new"),
-        *[last_nn(c, upto).alias("__all_" + c) for c in change_columns],
-        *[last_nn(c, in_seg).alias("__seg_" + c) for c in change_columns],
-    )
+    states = change_states(changes, change_columns, partitions)
     base = voters.distinct()
     types = dict(voters.dtypes)
     in_file = base.select("voter_id").distinct().withColumn("__in_file", F.lit(True))
-    state = state.join(in_file, "voter_id", "left")
-    first_change = ch.groupBy("voter_id").agg(F.min("changed_at").alias("valid_to"))
+    states = states.join(in_file, "voter_id", "left")
+    first_change = changes.groupBy("voter_id").agg(F.min("changed_at").alias("valid_to"))
 
     initial = base.join(first_change, "voter_id", "left").select(
-        *base.columns,
-        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        *[base[c] for c in base.columns],
+        F.lit(None).cast(changes.schema["changed_at"].dataType).alias("valid_from"),
         F.col("valid_to"),
         F.lit(None).cast("bigint").alias("change_id"),
         F.lit(False).alias("is_removed"),
     )
-    keeps_file_rows = (F.col("__seg") == 0) & F.col("__in_file").isNotNull()
-    file_versions = base.join(state.where(keeps_file_rows), "voter_id").select(
+    keeps_file_rows = (F.col("n_removes") == 0) & F.col("__in_file").isNotNull()
+    file_versions = base.join(states.where(keeps_file_rows), "voter_id").select(
         *[
-            F.coalesce(F.col("__all_" + c + ".v"), base[c]).alias(c) if c in change_columns else base[c]
+            F.coalesce(F.col("all_" + c), base[c]).alias(c) if c in change_columns else base[c]
             for c in base.columns
         ],
         F.col("changed_at").alias("valid_from"),
@@ -188,15 +166,11 @@ def registration_history_scd2(voters: DataFrame, changes: DataFrame, change_colu
         "change_id",
         F.lit(False).alias("is_removed"),
     )
-    other = state.where(~keeps_file_rows)
-    has_row = F.col("__first_new").isNotNull()
-    other_versions = other.select(
+    other_versions = states.where(~keeps_file_rows).select(
         *[
             F.col("voter_id")
             if c == "voter_id"
-            else F.when(has_row & (F.col("__seg_" + c + ".k") >= F.col("__first_new")), F.col("__seg_" + c + ".v"))
-            .cast(types[c])
-            .alias(c)
+            else F.when(F.col("has_new"), F.col("new_" + c)).cast(types[c]).alias(c)
             if c in change_columns
             else F.lit(None).cast(types[c]).alias(c)
             for c in base.columns
@@ -204,7 +178,7 @@ def registration_history_scd2(voters: DataFrame, changes: DataFrame, change_colu
         F.col("changed_at").alias("valid_from"),
         "valid_to",
         "change_id",
-        (~has_row).alias("is_removed"),
+        (~F.col("has_new")).alias("is_removed"),
     )
     versions = initial.unionByName(file_versions).unionByName(other_versions).distinct()
     return versions.withColumn("is_current", F.col("valid_to").isNull())

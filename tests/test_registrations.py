@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from civicscore.operators.registrations import (
     CHANGE_COLUMNS,
     apply_registration_changes,
@@ -132,3 +134,86 @@ def test_history_ends_in_the_current_table(spark):
         for (_, end), (start, _) in zip(vs, vs[1:]):
             assert end == start
         assert vs[-1][1] is None
+
+
+def sequential_versions(voters, changes, voter_columns):
+    """Brute force: the voter's rows after each of its changes, as a set per (voter, change)."""
+    out = {}
+    seen = {}
+    for c in changes:
+        seen[c[0]] = dict(zip(CHANGE_FIELDS, c))
+    ordered = sorted(seen.values(), key=lambda c: (c["changed_at"], c["change_id"]))
+    by_voter: dict = {}
+    for c in ordered:
+        by_voter.setdefault(c["voter_id"], []).append(c)
+    for vid, cs in by_voter.items():
+        rows = [dict(zip(voter_columns, r)) for r in set(voters) if r[0] == vid]
+        for c in cs:
+            values = {k: c[k] for k in CHANGE_COLUMNS if k in voter_columns and c[k] is not None}
+            if c["change_type"] == "REMOVE":
+                rows = []
+            elif rows:
+                for r in rows:
+                    r.update(values)
+            elif c["change_type"] == "NEW":
+                new = {k: None for k in voter_columns}
+                new.update(values, voter_id=vid)
+                rows = [new]
+            out[(vid, c["change_id"])] = {tuple(r[k] for k in voter_columns) for r in rows}
+    return out
+
+
+def _hot_changes():
+    """Odd cases plus one voter with many changes (spread over partitions); made up."""
+    hot = []
+    kinds = ["UPDATE", "UPDATE", "NEW", "UPDATE", "REMOVE", "UPDATE", "NEW", "UPDATE"]
+    for i in range(400):
+        kind = kinds[i % len(kinds)]
+        party = None if i % 3 == 0 else f"P{i % 7}"
+        address = None if i % 5 else f"{i} Hot St"
+        at = dt.datetime(2023, 3, 1) + dt.timedelta(hours=i // 2)  # pairs share an instant
+        hot.append((10_000 + i, 5, kind, at, party, None, None, None, None, None, address))
+    return CHANGES + hot
+
+
+@pytest.mark.parametrize("batch_rows", [10_000, 16])
+def test_history_versions_match_brute_force(spark, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    changes_rows = _hot_changes()
+    voters = spark.createDataFrame(
+        VOTERS, "voter_id bigint, county_code string, party string, dob string, reg_date string, "
+        "status string, res_address string, last_name string, g2022 string",
+    )
+    changes = spark.createDataFrame(changes_rows, CHANGE_SCHEMA).repartition(5)
+    versions = registration_history_scd2(voters, changes, partitions=7).collect()
+    got: dict = {}
+    for r in versions:
+        if r["change_id"] is None:
+            continue
+        row = tuple(r[k] for k in VOTER_COLUMNS)
+        entry = got.setdefault((r["voter_id"], r["change_id"]), set())
+        if not r["is_removed"]:
+            entry.add(row)
+    want = sequential_versions(VOTERS, changes_rows, VOTER_COLUMNS)
+    assert got == want
+    ends = {(r["voter_id"], r["change_id"]): r["valid_to"] for r in versions if r["change_id"] is not None}
+    by_voter: dict = {}
+    for (vid, cid), end in ends.items():
+        by_voter.setdefault(vid, []).append((cid, end))
+    seen = {c[0]: c for c in changes_rows}
+    for vid, items in by_voter.items():
+        order = sorted(items, key=lambda x: (seen[x[0]][3], x[0]))
+        for (cid, end), (ncid, _) in zip(order, order[1:]):
+            assert end == seen[ncid][3]
+        assert order[-1][1] is None
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_history_current_rows_equal_the_merge_on_the_tables(spark, sf001):
+    from civicscore.plans import registrations as jobs
+
+    versions = jobs.registration_history_scd2(spark, sf001)
+    voters = spark.read.parquet(f"{sf001}/voter_file.parquet")
+    current = versions.where("is_current AND NOT is_removed").select(*voters.columns).distinct()
+    merged = jobs.current_registrations(spark, sf001)
+    assert current.exceptAll(merged).count() == 0 and merged.exceptAll(current).count() == 0
