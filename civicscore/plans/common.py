@@ -37,13 +37,16 @@ def distinct_kept(
 ) -> DataFrame:
     """K: kept rows, rows equal in every scoring column taken once, with ``n_copies``.
 
-    ``keep_min`` columns carry their smallest value over the copies. K is
-    checkpointed, since scoring reads it three times.
+    ``keep_min`` columns carry their smallest value over the copies. With
+    ``checkpoint`` (for jobs that read K more than once, such as scoring's three
+    passes) K is written once and an empty K fails the job; a job that reads K once
+    keeps it lazy.
     """
     kept = filter_parties(select_voter_columns(voters, spec, keep=keep_min), spec)
     k = distinct_voter_rows(kept, spec, keep_min=keep_min)
-    if checkpoint:
-        k = materialize(k)
+    if not checkpoint:
+        return k
+    k = materialize(k)
     if k.isEmpty():
         raise ValueError(
             "no voter-file row is kept"

@@ -40,9 +40,9 @@ def score_rank_within_county(spark: SparkSession, source_dir: str) -> DataFrame:
     return ranked.select("voter_id", COUNTY, NORMALIZED_TURNOUT, "county_percent_rank")
 
 
-def _cleaned_k(spark: SparkSession, source_dir: str, **options):
+def _cleaned_k(spark: SparkSession, source_dir: str, checkpoint: bool = False, **options):
     spec = voter_spec(spark, source_dir, **options)
-    k = distinct_kept(voter_file(spark, source_dir), spec)
+    k = distinct_kept(voter_file(spark, source_dir), spec, checkpoint=checkpoint)
     return with_cleaned_votes(with_year_of_birth(k, spec), spec), spec
 
 
@@ -91,7 +91,7 @@ def fit_beta_prior(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bayes_smoothed_turnout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Posterior mean turnout per K row under its birth decade's prior."""
-    cleaned, spec = _cleaned_k(spark, source_dir)
+    cleaned, spec = _cleaned_k(spark, source_dir, checkpoint=True)
     counted = impute.history_counts(cleaned, spec)
     prior = impute.fit_beta_prior(counted)
     out = impute.bayes_smoothed_turnout(counted, prior)
@@ -130,7 +130,7 @@ def unknown_vote_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def history_before_registration(spark: SparkSession, source_dir: str) -> DataFrame:
     """K rows whose first recorded election precedes their registration date."""
     spec = voter_spec(spark, source_dir)
-    k = distinct_kept(voter_file(spark, source_dir), spec)
+    k = distinct_kept(voter_file(spark, source_dir), spec, checkpoint=False)
     return quality.history_before_registration(k, spec)
 
 

@@ -102,9 +102,9 @@ def with_cleaned_votes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def election_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per election over K: eligible, voted, turnout rate and weight."""
+    """Per election over K: eligible, voted, turnout rate and weight (one pass over K)."""
     spec = voter_spec(spark, source_dir)
-    k = distinct_kept(voter_file(spark, source_dir), spec)
+    k = distinct_kept(voter_file(spark, source_dir), spec, checkpoint=False)
     return scoring.election_weights(history.with_cleaned_votes(k, spec), spec)
 
 

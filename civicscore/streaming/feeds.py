@@ -50,9 +50,14 @@ def on_time(spec: VoterSpec, days: int = LATE_AFTER_DAYS):
     return day.isNotNull() & (F.to_date(F.col("recorded_at")) < F.date_add(day, days))
 
 
+def start_caught_up(query_builder, checkpoint: str):
+    """Start a query on everything available now; it stops once it has processed it."""
+    return query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 def run_until_caught_up(query_builder, checkpoint: str):
     """Start a query on everything available now and wait until it has processed it."""
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = start_caught_up(query_builder, checkpoint)
     query.awaitTermination()
     return query
 
@@ -104,17 +109,25 @@ def stream_turnout_counts(spark: SparkSession, source_dir: str, output_dir: str
     keys = ["election_code", "county_code"]
 
     records = good.dropDuplicates(["record_id"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
-    run_until_caught_up(
-        records.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out + "/records")),
-        out + "/checkpoint/records",
-    )
     voters = good.dropDuplicates([*keys, "voter_id"]).groupBy(*keys).agg(F.count(F.lit(1)).alias("voters"))
-    run_until_caught_up(
-        voters.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out + "/voters")),
-        out + "/checkpoint/voters",
-    )
-    late = feed.where(~on_time(spec))
-    land_deduplicated_feed(late, out + "/late", out + "/checkpoint/late")
+    late = feed.where(~on_time(spec)).dropDuplicates(["record_id"])
+    # The three queries share the source and run side by side.
+    running = [
+        start_caught_up(
+            records.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out + "/records")),
+            out + "/checkpoint/records",
+        ),
+        start_caught_up(
+            voters.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out + "/voters")),
+            out + "/checkpoint/voters",
+        ),
+        start_caught_up(
+            late.writeStream.format("parquet").option("path", out + "/late").outputMode("append"),
+            out + "/checkpoint/late",
+        ),
+    ]
+    for query in running:
+        query.awaitTermination()
 
     counts = spark.read.parquet(out + "/voters").join(spark.read.parquet(out + "/records"), keys)
     return counts.select(*keys, F.col("voters").cast("bigint"), F.col("records").cast("bigint"))
