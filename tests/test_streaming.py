@@ -85,3 +85,34 @@ def test_registration_upserts_resume(spark, sf0001):
     want = apply_registration_changes(voters, changes)
     assert current.count() == want.count()
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
+
+
+def test_registration_upserts_recover_from_a_failed_batch(spark, sf0001, monkeypatch):
+    import civicscore.streaming.registrations as upserts
+
+    root, table_dir, rest = _staged_source(sf0001, "registration_changes")
+    _arrive(table_dir, rest)
+    out = tempfile.mkdtemp(prefix="civicscore-stream-out-")
+    real = upserts._write_buckets
+    writes = {"current": 0}
+
+    def failing_once(df, path, mode):
+        if path.endswith("/current"):
+            writes["current"] += 1
+            if writes["current"] == 2:  # the first batch's rewrite, after its log append
+                raise RuntimeError("simulated loss of the job")
+        return real(df, path, mode)
+
+    monkeypatch.setattr(upserts, "_write_buckets", failing_once)
+    failed = False
+    try:
+        stream_registration_upserts(spark, root, output_dir=out, buckets=8)
+    except Exception:
+        failed = True
+    assert failed
+    monkeypatch.setattr(upserts, "_write_buckets", real)
+    current = stream_registration_upserts(spark, root, output_dir=out, buckets=8)
+    voters = spark.read.parquet(os.path.join(sf0001, "voter_file.parquet"))
+    changes = spark.read.parquet(os.path.join(sf0001, "registration_changes.parquet"))
+    want = apply_registration_changes(voters, changes)
+    assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
