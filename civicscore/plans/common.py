@@ -10,7 +10,7 @@ from civicscore.operators.prepare import (
     with_year_of_birth,
 )
 from civicscore.operators.scoring import score_voters
-from civicscore.session import materialize
+from civicscore.session import Scratch, materialize
 from civicscore.sources.calendar import load_calendar, read_election_calendar
 from civicscore.sources.tables import read_table, table_path
 from civicscore.sources.voter_file import select_voter_columns
@@ -33,20 +33,24 @@ def voter_file(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_kept(
-    voters: DataFrame, spec: VoterSpec, keep_min: tuple[str, ...] = (), checkpoint: bool = True
+    voters: DataFrame,
+    spec: VoterSpec,
+    keep_min: tuple[str, ...] = (),
+    checkpoint: bool = True,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """K: kept rows, rows equal in every scoring column taken once, with ``n_copies``.
 
     ``keep_min`` columns carry their smallest value over the copies. With
     ``checkpoint`` (for jobs that read K more than once, such as scoring's three
     passes) K is written once and an empty K fails the job; a job that reads K once
-    keeps it lazy.
+    keeps it lazy. With ``scratch`` the written copy is removed when the job ends.
     """
     kept = filter_parties(select_voter_columns(voters, spec, keep=keep_min), spec)
     k = distinct_voter_rows(kept, spec, keep_min=keep_min)
     if not checkpoint:
         return k
-    k = materialize(k)
+    k = scratch.table(k) if scratch is not None else materialize(k)
     if k.isEmpty():
         raise ValueError(
             "no voter-file row is kept"
@@ -55,9 +59,11 @@ def distinct_kept(
     return k
 
 
-def score_distinct(voters: DataFrame, spec: VoterSpec, keep_min: tuple[str, ...] = ()) -> DataFrame:
+def score_distinct(
+    voters: DataFrame, spec: VoterSpec, keep_min: tuple[str, ...] = (), scratch: Scratch | None = None
+) -> DataFrame:
     """Score K: per-voter history columns, weights and cohort maxima taken over K."""
-    k = distinct_kept(voters, spec, keep_min=keep_min)
+    k = distinct_kept(voters, spec, keep_min=keep_min, scratch=scratch)
     return score_voters(with_year_of_birth(k, spec), spec)
 
 

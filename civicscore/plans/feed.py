@@ -12,7 +12,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import job_path, write_table
+from civicscore.session import Scratch, job_path, write_table
 from civicscore.sources.tables import read_table
 
 
@@ -86,5 +86,6 @@ def score_from_history_feed(spark: SparkSession, source_dir: str, output_dir: st
     spec = voter_spec(spark, source_dir)
     history = ops.build_history_from_feed(vote_history(spark, source_dir), spec)
     rows = ops.replace_history_cells(voter_file(spark, source_dir), history, spec)
-    scored = score_distinct(rows, spec).select(*short_score_columns(spec))
-    return write_table(scored, output_dir or job_path(spark, "score_from_history_feed", source_dir, "scored"))
+    with Scratch(spark) as scratch:
+        scored = score_distinct(rows, spec, scratch=scratch).select(*short_score_columns(spec))
+        return write_table(scored, output_dir or job_path(spark, "score_from_history_feed", source_dir, "scored"))

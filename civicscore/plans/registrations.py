@@ -12,7 +12,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import job_path, write_table
+from civicscore.session import Scratch, job_path, write_table
 from civicscore.sources.tables import read_table
 
 
@@ -52,5 +52,7 @@ def registration_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame
 def score_current_registrations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the registrations as they stand after the change feed; written and returned."""
     spec = voter_spec(spark, source_dir)
-    scored = score_distinct(current_registrations(spark, source_dir), spec).select(*short_score_columns(spec))
-    return write_table(scored, output_dir or job_path(spark, "score_current_registrations", source_dir, "scored"))
+    with Scratch(spark) as scratch:
+        scored = score_distinct(current_registrations(spark, source_dir), spec, scratch=scratch)
+        scored = scored.select(*short_score_columns(spec))
+        return write_table(scored, output_dir or job_path(spark, "score_current_registrations", source_dir, "scored"))

@@ -21,7 +21,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import job_path, write_table
+from civicscore.session import Scratch, job_path, write_table
 from civicscore.sources.voter_file import check_voter_columns, select_voter_columns
 from civicscore.spec import EFFECTIVE_REG_DATE, YEAR_OF_BIRTH
 
@@ -158,10 +158,11 @@ def score_voter_file_dedup(spark: SparkSession, source_dir: str, output_dir: str
     """
     spec = voter_spec(spark, source_dir)
     out = output_dir or job_path(spark, "score_voter_file_dedup", source_dir)
-    k = distinct_kept(voter_file(spark, source_dir), spec)
-    write_table(k.where(F.col("n_copies") > 1), out + "/quarantine")
-    scored = scoring.score_voters(prepare.with_year_of_birth(k, spec), spec)
-    return write_table(scored.select(*full_score_columns(spec)), out + "/scored")
+    with Scratch(spark) as scratch:
+        k = distinct_kept(voter_file(spark, source_dir), spec, scratch=scratch)
+        write_table(k.where(F.col("n_copies") > 1), out + "/quarantine")
+        scored = scoring.score_voters(prepare.with_year_of_birth(k, spec), spec)
+        return write_table(scored.select(*full_score_columns(spec)), out + "/scored")
 
 
 def score_all_parties(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -203,8 +204,7 @@ def impute_recent_registrants(spark: SparkSession, source_dir: str) -> DataFrame
 def score_and_impute(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score K and impute short histories; writes and returns the table."""
     spec = voter_spec(spark, source_dir)
-    scored = score_distinct(voter_file(spark, source_dir), spec)
-    imputed = impute_scores(scored, spec).select(
-        *short_score_columns(spec), "n_eligible", "imputed_turnout"
-    )
-    return write_table(imputed, output_dir or job_path(spark, "score_and_impute", source_dir, "scored"))
+    with Scratch(spark) as scratch:
+        scored = score_distinct(voter_file(spark, source_dir), spec, scratch=scratch)
+        imputed = impute_scores(scored, spec).select(*short_score_columns(spec), "n_eligible", "imputed_turnout")
+        return write_table(imputed, output_dir or job_path(spark, "score_and_impute", source_dir, "scored"))

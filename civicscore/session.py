@@ -69,6 +69,36 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Scratch:
+    """Intermediate tables a job writes for itself and removes when it is done.
+
+    Use as a context manager around a job whose result is written elsewhere: tables
+    from :meth:`table` live in new folders under ``<shared>/civicscore/tmp`` and are
+    deleted on exit. Only folders created here, in this run, are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def table(self, df: DataFrame) -> DataFrame:
+        path = fresh_path(self.spark, "tmp")
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+        self.paths.clear()
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing any earlier output at ``path``; return the written table."""
     writer = df.write.mode("overwrite")
