@@ -25,10 +25,15 @@ DATE_SHAPE = "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'"
 COUNTED = "ballot_status IN ('ACCEPTED', 'CURED')"
 
 CALENDAR_CTE = """cal AS (
-    SELECT election_code, CAST(strptime(election_date, '%m-%d-%Y') AS DATE) AS election_date
+    SELECT election_code, CAST(strptime(election_date, '%m-%d-%Y') AS DATE) AS election_date,
+           lpad(CAST(row_number() OVER (ORDER BY strptime(election_date, '%m-%d-%Y'), election_code) AS VARCHAR),
+                4, '0') AS pos
     FROM election_calendar
 )"""
 
+# Wide outputs are pivoted on '<pos>_<name>' so that they come out in calendar order; the
+# position prefix is then cut off by a regex rename of the columns.
+
 
 def _scored_ctes(
     source: str,
@@ -204,12 +209,12 @@ SELECT voter_id, reg_date, effective_reg_date, eligibility_date FROM elig
 WITH_CLEANED_VOTES_SQL = f"""
 WITH {_ALL_ROWS},
 cleaned AS (
-    SELECT h.rid, h.election_code || '_cleaned' AS name,
+    SELECT h.rid, c.pos || '_' || h.election_code || '_cleaned' AS name,
            CASE WHEN e.eligibility_date <= h.election_date
                 THEN CASE WHEN h.cell IN ('Y', 'A') THEN 1 ELSE 0 END END AS cleaned
-    FROM hist h JOIN elig e USING (rid)
+    FROM hist h JOIN elig e USING (rid) JOIN cal c USING (election_code)
 )
-SELECT e.voter_id, wide.* EXCLUDE (rid)
+SELECT e.voter_id, COLUMNS('^[0-9]+_(.*)$') AS '\\1'
 FROM (PIVOT cleaned ON name USING first(cleaned) GROUP BY rid) wide JOIN elig e USING (rid)
 """
 
@@ -220,8 +225,11 @@ SELECT election_code AS election, election_date, eligible, voted, turnout_rate,
 
 WITH_WEIGHTED_VOTES_SQL = f"""
 WITH {SCORED},
-named AS (SELECT kid, election_code || '_weighted' AS name, weighted FROM weighted)
-SELECT v.voter_id, wide.* EXCLUDE (kid)
+named AS (
+    SELECT w.kid, c.pos || '_' || w.election_code || '_weighted' AS name, w.weighted
+    FROM weighted w JOIN cal c USING (election_code)
+)
+SELECT v.voter_id, COLUMNS('^[0-9]+_(.*)$') AS '\\1'
 FROM (PIVOT named ON name USING first(weighted) GROUP BY kid) wide JOIN voters v USING (kid)
 """
 
@@ -244,12 +252,14 @@ SELECT voter_id, effective_reg_date, weighted_turnout, normalized_turnout FROM f
 SCORE_VOTER_FILE_DEDUP_SQL = f"""
 WITH {SCORED},
 named AS (
-    SELECT kid, election_code || '_cleaned' AS name, CAST(cleaned AS DOUBLE) AS value FROM weighted
+    SELECT w.kid, 'c' || c.pos || '_' || w.election_code || '_cleaned' AS name, CAST(w.cleaned AS DOUBLE) AS value
+    FROM weighted w JOIN cal c USING (election_code)
     UNION ALL
-    SELECT kid, election_code || '_weighted' AS name, weighted AS value FROM weighted
+    SELECT w.kid, 'w' || c.pos || '_' || w.election_code || '_weighted' AS name, w.weighted AS value
+    FROM weighted w JOIN cal c USING (election_code)
 )
 SELECT f.voter_id, f.party, f.dob, f.reg_date, f.year_of_birth, f.effective_reg_date,
-       wide.* EXCLUDE (kid), f.weighted_turnout, f.normalized_turnout
+       COLUMNS('^[cw][0-9]+_(.*)$') AS '\\1', f.weighted_turnout, f.normalized_turnout
 FROM final f JOIN (PIVOT named ON name USING first(value) GROUP BY kid) wide USING (kid)
 """
 
@@ -446,8 +456,10 @@ feed_cells AS (
 )"""
 
 BUILD_HISTORY_FROM_FEED_SQL = f"""
-WITH {_FEED_HISTORY}
-PIVOT feed_cells ON election_code USING first(cell) GROUP BY voter_id
+WITH {_FEED_HISTORY},
+named AS (SELECT f.voter_id, c.pos || '_' || f.election_code AS name, f.cell FROM feed_cells f JOIN cal c USING (election_code))
+SELECT voter_id, COLUMNS('^[0-9]+_(.*)$') AS '\\1'
+FROM (PIVOT named ON name USING first(cell) GROUP BY voter_id)
 """
 
 RECONCILE_HISTORY_WITH_FILE_SQL = f"""
