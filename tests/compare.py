@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB result as multisets of rows, columns matched by name."""
+"""Comparing a Spark result with a DuckDB result: same columns in the same order, same multiset of rows."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9) -> int:
     sql_cols = list(res.columns)
     sql_rows = res.fetchall()
     spark_cols = spark_df.columns
-    assert sorted(spark_cols) == sorted(sql_cols), f"columns differ: {spark_cols} vs {sql_cols}"
+    assert list(spark_cols) == sql_cols, f"columns differ: {spark_cols} vs {sql_cols}"
     order = sorted(sql_cols)
     s_idx = [spark_cols.index(c) for c in order]
     q_idx = [sql_cols.index(c) for c in order]
