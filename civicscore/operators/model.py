@@ -1,10 +1,10 @@
 """A turnout model: predict whether a voter turns out in the next general election.
 
 Features come from the voter's file record only, built with Spark expressions and
-assembled into a vector: per election, whether the cell shows a vote, whether it is
-present at all and whether the voter was eligible; counts of votes and of recent
-votes; age and years since registration (with flags for missing values); party and
-status indicators. A logistic regression (Spark ML, trained with distributed
+assembled into a vector: per election, whether the cell shows a vote and whether it is
+present at all; counts of votes, of recent votes and of elections the voter could have
+voted in, and the share voted; age and years since registration with their squares
+(and flags for missing values); party and status indicators. A logistic regression (Spark ML, trained with distributed
 tree-aggregated gradients) gives calibrated probabilities.
 """
 
@@ -42,9 +42,18 @@ def turnout_features(voters: DataFrame, spec: VoterSpec) -> tuple[DataFrame, lis
         voted_flags.append(v)
     cols["f_n_voted"] = sum(voted_flags, F.lit(0.0))
     cols["f_n_recent"] = sum(voted_flags[-RECENT_ELECTIONS:], F.lit(0.0))
-    cols["f_age"] = F.coalesce(F.datediff(as_of, dob) / 365.25, F.lit(0.0))
+    # Elections the voter could have voted in (registered by then), and the share voted.
+    eligible_from = F.least(reg, effective_reg_date_expr(spec))
+    eligible = [F.coalesce((eligible_from <= F.lit(e.date)).cast("double"), F.lit(0.0)) for e in spec.elections]
+    cols["f_n_eligible"] = sum(eligible, F.lit(0.0))
+    cols["f_vote_rate"] = F.coalesce(F.try_divide(cols["f_n_voted"], cols["f_n_eligible"]), F.lit(0.0))
+    age = F.coalesce(F.datediff(as_of, dob) / 365.25, F.lit(0.0))
+    cols["f_age"] = age
+    cols["f_age_sq"] = age * age / 100.0
     cols["f_age_missing"] = dob.isNull().cast("double")
-    cols["f_reg_years"] = F.coalesce(F.datediff(as_of, reg) / 365.25, F.lit(0.0))
+    reg_years = F.coalesce(F.datediff(as_of, reg) / 365.25, F.lit(0.0))
+    cols["f_reg_years"] = reg_years
+    cols["f_reg_years_sq"] = reg_years * reg_years / 100.0
     cols["f_reg_missing"] = reg.isNull().cast("double")
     cols["f_first_years"] = F.datediff(as_of, effective_reg_date_expr(spec)) / 365.25
     party = F.col(_q(spec.party_col))
