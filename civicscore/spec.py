@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Column names added by the scoring operators.
 YEAR_OF_BIRTH = "year_of_birth"
@@ -83,7 +83,6 @@ class VoterSpec:
     num_valid: int = 6
     strict_dob: bool = True
     missing_text: str = "null"
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self) -> None:
         elections = tuple(sorted(self.elections))
