@@ -35,3 +35,10 @@ def test_missing_columns_are_all_named(spark):
     with pytest.raises(KeyError) as err:
         select_voter_columns(df, fx.spec())
     assert "dob" in str(err.value) and "g14" in str(err.value)
+
+
+def test_command_line_runner(spark, sf0001, capsys):
+    from civicscore.__main__ import main
+
+    assert main(["election_weights", sf0001]) == 0
+    assert "election_weights: 15 rows" in capsys.readouterr().out
