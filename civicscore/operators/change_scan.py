@@ -27,13 +27,20 @@ Within a partition the state is computed with vectorized pandas group operations
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicscore.session import shared_dir
 
+# The pandas functions below run in Python workers; ship them with the task (by value)
+# so executors need pandas and numpy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ORDER = ["voter_id", "changed_at", "change_id"]
 NEW, REMOVE = "NEW", "REMOVE"
 
@@ -62,10 +69,6 @@ class State:
         return State(self.voter, self.n_removes, self.has_new or step.has_new, values, new)
 
 
-def _null(v):
-    return v is None or (isinstance(v, float) and v != v) or v is pd.NaT
-
-
 def _scan(pdf: pd.DataFrame, carry: State | None, columns) -> tuple[pd.DataFrame, State]:
     """Running state of each (sorted) row; ``carry`` is the state its first voter brings in."""
     pdf = pdf.reset_index(drop=True)

@@ -14,14 +14,21 @@ digits) plus a global row, so it is broadcast.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicscore.operators.history import n_eligible_expr, n_voted_expr
 from civicscore.spec import IMPUTED_TURNOUT, N_ELIGIBLE, NORMALIZED_TURNOUT, YEAR_OF_BIRTH, VoterSpec
 
+# The pandas functions below run in Python workers; ship them with the task (by value)
+# so executors need pandas and numpy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def birth_decade(year_col: str = YEAR_OF_BIRTH):
     """``floor(year / 10)``, the decade index (1980s -> 198)."""

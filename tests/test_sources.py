@@ -42,3 +42,27 @@ def test_command_line_runner(spark, sf0001, capsys):
 
     assert main(["election_weights", sf0001]) == 0
     assert "election_weights: 15 rows" in capsys.readouterr().out
+
+
+def test_pandas_jobs_need_the_package_only_on_the_driver(sf0001, scratch_dir):
+    """Python workers get the pandas functions with the task, not by importing the package."""
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys, tempfile\n"
+        f"sys.path.insert(0, {root!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = (SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')\n"
+        "         .config('spark.checkpoint.dir', tempfile.mkdtemp()).getOrCreate())\n"
+        "from civicscore.plans import registrations, reports\n"
+        f"print('priors', reports.fit_beta_prior(spark, {sf0001!r}).count())\n"
+        f"print('versions', registrations.registration_history_scd2(spark, {sf0001!r}).count())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, "-c", script], cwd=scratch_dir, env=env, capture_output=True, text=True, timeout=600
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "priors" in done.stdout and "versions" in done.stdout
