@@ -68,29 +68,54 @@ def top_counties_by_score(scored: DataFrame, n: int = 10, county_col: str = "cou
     return ranked.select("rank", county_col, "voters", "scored", "mean_score")
 
 
-def score_rank_within_county(scored: DataFrame, county_col: str = "county_code") -> DataFrame:
+def score_rank_within_county(
+    scored: DataFrame, county_col: str = "county_code", partitions: int | None = None
+) -> DataFrame:
     """Each row's percent rank of ``normalized_turnout`` within its county.
 
     rank = (scores strictly smaller) / (scored rows - 1), 0.0 for a county with one
     scored row, null for a null score. Rows are first reduced to distinct
-    (county, score) values with their counts, so the window per county sorts
-    distinct scores, not voters; the result is joined back on (county, score).
+    (county, score) values with their counts. Those are range-partitioned on
+    (county, score) into ``partitions`` slices (default: the session's shuffle
+    partitions) and written once, so a slice is a fixed, contiguous run of values and
+    a county holding most voters spreads over many slices. Within a slice a window
+    per (slice, county) gives the local count of smaller scores; the counts of the
+    county's earlier slices come from a table of slice totals with at most
+    ``slices + counties`` rows. The ranks are joined back on (county, score).
     """
+    from civicscore.session import materialize
+
+    spark = scored.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = (
         scored.where(F.col(NORMALIZED_TURNOUT).isNotNull())
         .groupBy(county_col, NORMALIZED_TURNOUT)
         .agg(F.count(F.lit(1)).alias("__c"))
+        .repartitionByRange(parts, county_col, NORMALIZED_TURNOUT)
+        .withColumn("__slice", F.spark_partition_id())
+    )
+    # The slice ids must not change if a lost task is recomputed: write them once.
+    values = materialize(values)
+    in_slice = Window.partitionBy("__slice", county_col).orderBy(NORMALIZED_TURNOUT)
+    values = values.withColumn(
+        "__local", F.coalesce(F.sum("__c").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    by_score = Window.partitionBy(county_col).orderBy(NORMALIZED_TURNOUT)
-    whole = Window.partitionBy(county_col)
-    values = values.select(
+    # A slice holds a contiguous run of (county, score), so (slice, county) pairs
+    # number at most slices + counties: a bounded table, safe to broadcast.
+    totals = values.groupBy("__slice", county_col).agg(F.sum("__c").alias("__slice_n"))
+    earlier = Window.partitionBy(county_col).orderBy("__slice")
+    offsets = totals.select(
+        "__slice",
         county_col,
-        NORMALIZED_TURNOUT,
-        (F.sum("__c").over(by_score.rowsBetween(Window.unboundedPreceding, -1))).alias("__smaller"),
-        F.sum("__c").over(whole).alias("__n"),
+        F.coalesce(F.sum("__slice_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "__offset"
+        ),
+        F.sum("__slice_n").over(Window.partitionBy(county_col)).alias("__n"),
     )
+    values = values.join(F.broadcast(offsets), ["__slice", county_col])
+    smaller = F.col("__offset") + F.col("__local")
     rank = F.when(F.col("__n") == 1, F.lit(0.0)).otherwise(
-        F.coalesce(F.col("__smaller"), F.lit(0)).cast("double") / (F.col("__n") - 1).cast("double")
+        smaller.cast("double") / (F.col("__n") - 1).cast("double")
     )
     values = values.select(county_col, NORMALIZED_TURNOUT, rank.alias("county_percent_rank"))
     return scored.join(values, [county_col, NORMALIZED_TURNOUT], "left")
