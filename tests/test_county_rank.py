@@ -65,3 +65,13 @@ def test_hot_county_spans_several_slices(spark):
     ranged = values.repartitionByRange(16, "county_code", "normalized_turnout")
     slices = ranged.where("county_code = '001'").selectExpr("spark_partition_id() as p").distinct().count()
     assert slices > 1
+
+
+def test_windows_over_values_are_per_slice(spark):
+    df = spark.createDataFrame(_rows(), "voter_id bigint, county_code string, normalized_turnout double")
+    ranked = reports.score_rank_within_county(df, "county_code", partitions=4)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    over_values = [line for line in plan.splitlines() if "Window [" in line and "sum(__c#" in line]
+    assert over_values
+    # Only the small table of slice totals may be windowed by county alone.
+    assert all("windowspecdefinition(__slice" in line for line in over_values)
