@@ -45,9 +45,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
-    """Write one file per bucket: rows are first shuffled so each bucket lands in one task."""
+    """Write the rows grouped by bucket, replacing each touched bucket's folder.
+
+    The rebalance hint shuffles rows by bucket, so a bucket usually lands in one task
+    and one file, while adaptive execution splits a bucket too large for one task
+    (one voter may hold a large share of the changes) over several tasks and files.
+    The dynamic overwrite replaces the whole folder of a bucket either way.
+    """
     (
-        df.repartition(BUCKET)
+        df.hint("rebalance", BUCKET)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -84,7 +90,7 @@ def _upsert_batch(spark: SparkSession, out: str, buckets: int, columns: list[str
             in_touched = F.col(BUCKET).isin(touched)
             logged = spark.read.schema(log_schema).parquet(out + "/changes").where(in_touched)
             new = batch.join(logged.select("change_id"), "change_id", "left_anti")
-            new.select(*logged.columns).repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(
+            new.select(*logged.columns).hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(
                 out + "/changes"
             )
 
