@@ -151,11 +151,18 @@ def shingles(word_hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     return mixed(h[place]), place
 
 
+def _column(values: np.ndarray) -> pa.Array:
+    if values.ndim == 1:
+        return pa.array(values)
+    places = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(places), pa.array(values.ravel()))
+
+
 def add_columns(df: DataFrame, text_col: str, fields: list[T.StructField], measure) -> DataFrame:
     """``df`` with a column for each of ``fields``, computed block by block from the texts.
 
-    ``measure`` takes a :class:`Block` and returns one array a field. Columns of ``df`` that
-    have a field's name are replaced.
+    ``measure`` takes a :class:`Block` and returns one array a field; a two-dimensional one
+    makes a column of lists. Columns of ``df`` that have a field's name are replaced.
     """
     names = {f.name.lower() for f in fields}
     kept = df.drop(*[c for c in df.columns if c.lower() in names and c != text_col])
@@ -168,7 +175,7 @@ def add_columns(df: DataFrame, text_col: str, fields: list[T.StructField], measu
             if not batch.num_rows:
                 continue
             parts = [measure(b) for b in blocks(batch.column(batch.schema.get_field_index(text_col)))]
-            new = [pa.array(np.concatenate(p)) for p in zip(*parts)]
+            new = [_column(np.concatenate(p)) for p in zip(*parts)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *[f.name for f in fields]])
 
     return kept.mapInArrow(run, schema)
