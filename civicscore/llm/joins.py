@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def with_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` joined on ``id_col`` with the written table ``ids``, without moving the texts if they allow it.
+def with_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str = "doc_id", size: int | None = None) -> DataFrame:
+    """``docs`` joined on ``id_col`` with a short table, without moving the texts if its size allows it.
 
     ``how`` is a Spark join type that never repeats the right side, such as ``left_semi`` or
-    ``left_anti``. The ids are counted: a short list is sent to every executor, a longer one
-    is joined by shuffling both sides.
+    ``left_anti``. ``size`` is the number of values in ``ids``, which is counted if it is not
+    given. A short list is sent to every executor; a longer one is joined by shuffling both
+    sides.
     """
-    return docs.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, id_col, how)
+    size = ids.count() if size is None else size
+    return docs.join(F.broadcast(ids) if size <= MAX_BROADCAST_IDS else ids, id_col, how)
