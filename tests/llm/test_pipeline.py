@@ -6,12 +6,12 @@ from tests.llm.rows import ODD_TEXTS, documents
 
 def test_stages_keep_columns_and_take_effect(spark, sf0001):
     docs = spark.read.parquet(sf0001 + "/documents.parquet")
-    columns, size = docs.columns, docs.agg({"text": "count", "n_chars": "sum"}).first()
+    columns, size = docs.columns, docs.count()
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf0001)
         assert docs.columns == columns
     kept = docs.count()
-    assert 0.4 * size[0] < kept < size[0]
+    assert 0.4 * size < kept < size
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.select("doc_id").distinct().count() == kept
 
