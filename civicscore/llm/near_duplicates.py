@@ -29,6 +29,7 @@ import sys
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from pyspark.sql import types as T
 
 from civicscore.llm.components import connected_components
 from civicscore.llm.joins import with_ids
-from civicscore.llm.words import Block, add_columns, hashes, mixed, shingles, spans
+from civicscore.llm.words import Block, add_columns, blocks, hashes, mixed, shingles, spans
 from civicscore.session import materialize
 from civicscore.sources.tables import read_table
 
@@ -116,9 +117,6 @@ def _signature(near: Similarity):
 
 def _shingle_lists(texts: DataFrame, near: Similarity) -> DataFrame:
     """``doc_id`` and the shingles of each text."""
-    import pyarrow as pa
-
-    from civicscore.llm.words import blocks
 
     def run(batches):
         for batch in batches:
