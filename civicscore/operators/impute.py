@@ -83,74 +83,56 @@ def _tallies(n: np.ndarray, x: np.ndarray, w: np.ndarray):
     return np.arange(top, dtype=float), a, b, t
 
 
-def _loglik(la, lb, i, A, B, N):
-    a, b = np.exp(la), np.exp(lb)
-    return (
-        (A * np.log(a[..., None] + i)).sum(-1)
-        + (B * np.log(b[..., None] + i)).sum(-1)
-        - (N * np.log(a[..., None] + b[..., None] + i)).sum(-1)
-    )
-
-
-def _newton(la, lb, i, A, B, N, steps=200):
-    """Newton ascent in (log alpha, log beta) with backtracking; returns the end point."""
-    f = _loglik(np.array(la), np.array(lb), i, A, B, N)
-    for _ in range(steps):
-        a, b = np.exp(la), np.exp(lb)
-        da, db, dab = 1.0 / (a + i), 1.0 / (b + i), 1.0 / (a + b + i)
-        ga = (A * da).sum() - (N * dab).sum()
-        gb = (B * db).sum() - (N * dab).sum()
-        haa = -(A * da * da).sum() + (N * dab * dab).sum()
-        hbb = -(B * db * db).sum() + (N * dab * dab).sum()
-        hab = (N * dab * dab).sum()
-        # Chain rule to log coordinates.
-        g = np.array([ga * a, gb * b])
-        h = np.array([[haa * a * a + ga * a, hab * a * b], [hab * a * b, hbb * b * b + gb * b]])
-        try:
-            step = -np.linalg.solve(h, g)
-            if g @ step <= 0:
-                step = g / max(np.abs(g).max(), 1.0)
-        except np.linalg.LinAlgError:
-            step = g / max(np.abs(g).max(), 1.0)
-        step = np.clip(step, -5.0, 5.0)
-        t = 1.0
-        while t > 1e-10:
-            nla, nlb = la + t * step[0], lb + t * step[1]
-            nf = _loglik(np.array(nla), np.array(nlb), i, A, B, N)
-            if nf >= f:
-                break
-            t /= 2
-        else:
+def _falling_root(f, low: float, high: float) -> float:
+    """Where ``f`` turns from positive to negative, by bisection."""
+    for _ in range(200):
+        middle = (low + high) / 2
+        if middle in (low, high):
             break
-        moved = max(abs(nla - la), abs(nlb - lb))
-        la, lb, f = nla, nlb, nf
-        if moved < 1e-12:
-            break
-    return la, lb
+        low, high = (middle, high) if f(middle) > 0 else (low, middle)
+    return (low + high) / 2
 
 
-def fit_beta_binomial(n: np.ndarray, x: np.ndarray, w: np.ndarray, bound: float = 1e7):
+def fit_beta_binomial(n: np.ndarray, x: np.ndarray, w: np.ndarray):
     """Maximum-likelihood ``(alpha, beta)`` for counts ``x`` out of ``n``, weighted by ``w``.
 
-    Returns ``(None, None)`` when the likelihood has no finite maximizer: all-zero or
-    all-full histories push a parameter to 0, and histories less spread than a
-    binomial push both to infinity.
+    The search runs over the mean and the spread ``1 / (alpha + beta)``, in which the
+    likelihood stays smooth up to the binomial limit at spread 0. Returns ``(None, None)``
+    where no finite pair is best: for all-zero or all-full histories, for histories less
+    spread than a binomial, for ones that are each all-zero or all-full, and where every voter
+    has a single election, which determines the mean but no spread.
     """
     i, A, B, N = _tallies(n, x, w)
-    if len(i) == 0 or A.sum() == 0 or B.sum() == 0:
+    if len(i) == 0 or A.sum() == 0 or B.sum() == 0 or N[i > 0].sum() == 0:
         return None, None
-    # Coarse grid over mean and concentration, then Newton from the best point.
-    mu = 1.0 / (1.0 + np.exp(-np.linspace(-9, 9, 37)))
-    s = np.exp(np.linspace(-6, np.log(bound), 60))
-    mm, ss = np.meshgrid(mu, s)
-    grid = _loglik(np.log(mm * ss), np.log((1 - mm) * ss), i, A, B, N)
-    k = np.unravel_index(np.argmax(grid), grid.shape)
-    la, lb = np.log(mm[k] * ss[k]), np.log((1 - mm[k]) * ss[k])
-    la, lb = _newton(la, lb, i, A, B, N)
-    a, b = float(np.exp(la)), float(np.exp(lb))
-    if not (np.isfinite(a) and np.isfinite(b)) or a + b > bound or min(a, b) < 1e-8:
+
+    def mean(spread: float) -> float:
+        def slope(logit: float) -> float:
+            m, rest = 1 / (1 + np.exp(-logit)), 1 / (1 + np.exp(logit))
+            return (A / (m + i * spread)).sum() - (B / (rest + i * spread)).sum()
+
+        return 1 / (1 + np.exp(-_falling_root(slope, -35.0, 35.0)))
+
+    def slope(log_spread: float) -> float:
+        r = np.exp(log_spread)
+        m = mean(r)
+        return (i * (A / (m + i * r) + B / (1 - m + i * r) - N / (1 + i * r))).sum()
+
+    def likelihood(r: float) -> float:
+        m = mean(r)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            terms = [np.where(c > 0, c * np.log(v + i * r), 0).sum() for c, v in ((A, m), (B, 1 - m), (N, 1.0))]
+        return terms[0] + terms[1] - terms[2]
+
+    grid = np.linspace(np.log(1e-12), np.log(1e8), 93)
+    slopes = [slope(g) for g in grid]
+    peaks = [np.exp(_falling_root(slope, a, b)) for a, b, s, t in zip(grid, grid[1:], slopes, slopes[1:]) if s > 0 >= t]
+    # A local peak is the answer unless one of the limits is better.
+    best = max(peaks, key=likelihood, default=None)
+    if best is None or likelihood(best) < max(likelihood(0.0), likelihood(np.exp(grid[-1]))):
         return None, None
-    return a, b
+    m = mean(best)
+    return float(m / best), float((1 - m) / best)
 
 
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:

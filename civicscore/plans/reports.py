@@ -15,7 +15,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import job_path, write_table
+from civicscore.session import job_path, replace_outputs, sibling, write_tables
 from civicscore.sources.tables import read_table
 from civicscore.sources.voter_file import check_voter_columns, select_voter_columns
 from civicscore.spec import EFFECTIVE_REG_DATE, NORMALIZED_TURNOUT
@@ -114,9 +114,8 @@ def quarantine_unusable_registration(spark: SparkSession, source_dir: str, outpu
     spec = voter_spec(spark, source_dir)
     out = output_dir or job_path(spark, "quarantine_unusable_registration", source_dir)
     quarantined, clean = quality.split_unusable_registration(voter_file(spark, source_dir), spec)
-    write_table(clean, out + "/clean")
-    written = write_table(quarantined, out + "/quarantine")
-    return written.select("voter_id", COUNTY, spec.reg_col, "reason")
+    write_tables({out + "/clean": clean, out + "/quarantine": quarantined})
+    return spark.read.parquet(out + "/quarantine").select("voter_id", COUNTY, spec.reg_col, "reason")
 
 
 def unknown_vote_codes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,12 +147,15 @@ def turnout_model_train(spark: SparkSession, source_dir: str, output_dir: str |
     examples, features = model.turnout_features(rows.join(labels, "voter_id"), spec)
     held_out = (F.col("voter_id") % 5) == 0
     fitted = model.train_turnout_model(examples.where(~held_out), features)
-    fitted.write().overwrite().save(out + "/model")
+    written = {path: sibling(path) for path in (out + "/model", out + "/predictions")}
+    fitted.write().save(written[out + "/model"])
     predicted = model.predict_turnout(fitted, examples.where(held_out))
     per_voter = predicted.groupBy("voter_id").agg(
         F.avg("p_vote").alias("p_vote"), F.max("voted").cast("int").alias("voted")
     )
-    return write_table(per_voter, out + "/predictions")
+    per_voter.write.parquet(written[out + "/predictions"])
+    replace_outputs(spark, written)
+    return spark.read.parquet(out + "/predictions")
 
 
 def turnout_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:

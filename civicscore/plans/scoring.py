@@ -21,7 +21,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import Scratch, job_path, write_table
+from civicscore.session import Scratch, job_path, write_table, write_tables
 from civicscore.sources.voter_file import check_voter_columns, select_voter_columns
 from civicscore.spec import EFFECTIVE_REG_DATE, YEAR_OF_BIRTH
 
@@ -160,9 +160,9 @@ def score_voter_file_dedup(spark: SparkSession, source_dir: str, output_dir: str
     out = output_dir or job_path(spark, "score_voter_file_dedup", source_dir)
     with Scratch(spark) as scratch:
         k = distinct_kept(voter_file(spark, source_dir), spec, scratch=scratch)
-        write_table(k.where(F.col("n_copies") > 1), out + "/quarantine")
-        scored = scoring.score_voters(prepare.with_year_of_birth(k, spec), spec)
-        return write_table(scored.select(*full_score_columns(spec)), out + "/scored")
+        scored = scoring.score_voters(prepare.with_year_of_birth(k, spec), spec).select(*full_score_columns(spec))
+        write_tables({out + "/scored": scored, out + "/quarantine": k.where(F.col("n_copies") > 1)})
+        return spark.read.parquet(out + "/scored")
 
 
 def score_all_parties(spark: SparkSession, source_dir: str) -> DataFrame:

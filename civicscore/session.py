@@ -2,14 +2,12 @@
 
 Everything a job writes goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so written tables and checkpoints survive the loss of any
-executor. Only a local-mode session without that setting gets a private folder of
-its own, created on first use.
+executor. A session without that setting gets an error that names it.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +17,11 @@ _OUTPUT_ROOT = "civicscore"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder of the session (``spark.checkpoint.dir``).
-
-    When it is unset on a local-mode session a fresh private folder is taken and
-    registered as the session's checkpoint folder; on a cluster the setting is required.
-    """
+    """The shared folder of the session (``spark.checkpoint.dir``), which has to be set."""
     sc = spark.sparkContext
     base = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        base = tempfile.mkdtemp(prefix="civicscore-")
-        spark.conf.set(CHECKPOINT_CONF, base)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors can reach")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base.rstrip("/") + "/rdd")
     return base.rstrip("/")
@@ -99,10 +90,37 @@ class Scratch:
         self.paths.clear()
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def sibling(path: str) -> str:
+    """A new, unused path next to ``path``, to write what shall replace it."""
+    return f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+
+
+def replace_outputs(spark: SparkSession, written: dict[str, str]) -> None:
+    """Put finished outputs in place: ``written`` maps each final path to the sibling that holds its content.
+
+    An earlier output is renamed to ``<path>.replaced-<id>`` and kept, so readers can go back
+    to it; deleting such folders is up to the owner of the storage.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for path, new in written.items():
+        target = as_path(path.rstrip("/"))
+        fs = target.getFileSystem(conf)
+        if fs.exists(target) and not fs.rename(target, as_path(f"{path.rstrip('/')}.replaced-{uuid.uuid4().hex}")):
+            raise OSError(f"can't set aside {path}")
+        if not fs.rename(as_path(new), target):
+            raise OSError(f"can't move {new} to {path}")
+
+
+def write_tables(tables: dict[str, DataFrame]) -> None:
+    """Write each table as Parquet to its path; earlier outputs are replaced only once all are written."""
+    written = {path: sibling(path) for path in tables}
+    for path, df in tables.items():
+        df.write.parquet(written[path])
+    replace_outputs(next(iter(tables.values())).sparkSession, written)
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet, replacing any earlier output at ``path``; return the written table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    write_tables({path: df})
     return df.sparkSession.read.parquet(path)

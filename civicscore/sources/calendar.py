@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicscore.spec import VoterSpec, spec_from_calendar
 
-# A calendar names voter-file columns, so it can never be wider than a table schema.
-MAX_ELECTIONS = 10_000
-
 
 def read_election_calendar(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("election_code", "election_date")
@@ -18,12 +15,10 @@ def load_calendar(calendar: DataFrame, **options) -> VoterSpec:
     """Turn the calendar table into a :class:`VoterSpec`.
 
     The calendar is configuration: its rows become column names and date literals
-    of the plan, so they are brought to the driver. One row per election column of
-    the voter file; a calendar larger than any table schema is refused.
+    of the plan, so they are brought to the driver. It has one row per election column
+    of the voter file, so it is never longer than that file is wide.
     """
-    rows = calendar.select("election_code", "election_date").limit(MAX_ELECTIONS + 1).collect()
-    if len(rows) > MAX_ELECTIONS:
-        raise ValueError(f"election calendar has more than {MAX_ELECTIONS} rows")
+    rows = calendar.select("election_code", "election_date").collect()
     bad = [r for r in rows if r["election_code"] is None or r["election_date"] is None]
     if bad:
         raise ValueError(f"calendar rows without code or date: {bad}")

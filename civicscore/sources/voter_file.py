@@ -25,12 +25,13 @@ def read_voter_file(
     """Read a voter file from a path or glob.
 
     For ``fmt="csv"`` the header names the columns and every column is declared
-    ``string``: empty fields become null (Spark's CSV default), while the text
-    ``'null'`` stays text. ``id_type`` optionally casts the id column (for example
+    ``string``: empty fields become null, while quoted empty text and the text
+    ``'null'`` stay text. ``id_type`` optionally casts the id column (for example
     ``"bigint"``).
     """
     if fmt == "csv":
         options = {"header": "true", "inferSchema": "false", "mode": "FAILFAST"}
+        options["nullValue"] = "\u0001"  # the default also reads quoted empty text as null
         options.update({k: str(v) for k, v in csv_options.items()})
         header = spark.read.options(**options).csv(path).columns
         schema = T.StructType([T.StructField(name, T.StringType(), True) for name in header])

@@ -104,6 +104,12 @@ class VoterSpec:
         taken = derived & (set(codes) | set(roles))
         if taken:
             raise ValueError(f"election names collide with derived columns: {sorted(taken)}")
+        for name in ("voted_values", "parties"):
+            values = getattr(self, name)
+            if isinstance(values, str):
+                raise TypeError(f"{name} must be a list, not the text {values!r}")
+            if values is not None and any(v is None for v in values):
+                raise ValueError(f"{name} has a null entry")
         if not self.voted_values:
             raise ValueError("voted_values must name at least one vote code")
         if self.missing_reg not in MISSING_REG_CHOICES:

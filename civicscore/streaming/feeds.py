@@ -32,7 +32,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """The ballot-record feed as a stream, with the batch table's schema declared."""
     path = table_path(source_dir, VOTE_HISTORY)
     schema = spark.read.parquet(path).schema
@@ -126,8 +126,12 @@ def stream_turnout_counts(spark: SparkSession, source_dir: str, output_dir: str
             out + "/checkpoint/late",
         ),
     ]
-    for query in running:
-        query.awaitTermination()
+    try:
+        for query in running:
+            query.awaitTermination()
+    finally:  # one that failed must not leave the others running
+        for query in running:
+            query.stop()
 
     counts = spark.read.parquet(out + "/voters").join(spark.read.parquet(out + "/records"), keys)
     return counts.select(*keys, F.col("voters").cast("bigint"), F.col("records").cast("bigint"))

@@ -110,16 +110,19 @@ def _upsert_batch(spark: SparkSession, out: str, buckets: int, columns: list[str
 
 
 def stream_registration_upserts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Run the change-feed stream until it has caught up; return the current registration table."""
+    """Run the change-feed stream until it has caught up; return the current registration table.
+
+    A micro-batch rewrites the buckets of the voters it touches, so larger batches cost less.
+    """
     out = output_dir or job_path(spark, "stream_registration_upserts", source_dir, STATE_LAYOUT)
     voters = spark.read.parquet(table_path(source_dir, VOTER_FILE))
     changes_path = table_path(source_dir, REGISTRATION_CHANGES)
     schema = spark.read.parquet(changes_path).schema
     _start_tables(spark, voters, schema, out, buckets)
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(stream_path(changes_path))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(changes_path))
     query = (
         stream.writeStream.foreachBatch(_upsert_batch(spark, out, buckets, voters.columns, schema))
         .option("checkpointLocation", out + "/checkpoint")
