@@ -21,6 +21,8 @@ CALENDAR = "election_calendar"
 VOTE_HISTORY = "vote_history"
 REGISTRATION_CHANGES = "registration_changes"
 TURNOUT_LABELS = "turnout_labels"
+VOTER_ROLL = "voter_roll"
+VOTER_EXPORT = "voter_export"
 
 
 def voter_spec(spark: SparkSession, source_dir: str, **options) -> VoterSpec:

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicscore.functions.dates import parse_text_date
 from civicscore.operators import history, prepare, scoring
 from civicscore.operators.impute import impute_recent_registrants as impute_scores
 from civicscore.plans.common import (
+    VOTER_EXPORT,
+    VOTER_ROLL,
     distinct_kept,
     full_score_columns,
     score_distinct,
@@ -22,7 +25,8 @@ from civicscore.plans.common import (
     voter_spec,
 )
 from civicscore.session import Scratch, job_path, write_table, write_tables
-from civicscore.sources.voter_file import check_voter_columns, select_voter_columns
+from civicscore.sources.tables import read_table
+from civicscore.sources.voter_file import check_voter_columns, export_records, select_voter_columns
 from civicscore.spec import EFFECTIVE_REG_DATE, YEAR_OF_BIRTH
 
 
@@ -142,10 +146,11 @@ def with_normalized_turnout(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_voter_file(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every kept row; fails on missing columns, an empty kept set or repeated kept rows.
 
-    The scored table is written (replacing an earlier run) and returned.
+    The input is the repaired voter roll, in which no voter repeats. The scored table is
+    written (replacing an earlier run) and returned.
     """
     spec = voter_spec(spark, source_dir)
-    prepared = prepare.prepare_voters(voter_file(spark, source_dir), spec)
+    prepared = prepare.prepare_voters(read_table(spark, source_dir, VOTER_ROLL), spec)
     scored = scoring.score_voters(prepared, spec).select(*full_score_columns(spec))
     return write_table(scored, output_dir or job_path(spark, "score_voter_file", source_dir, "scored"))
 
@@ -193,6 +198,28 @@ def score_by_birth_year_cohort(spark: SparkSession, source_dir: str) -> DataFram
     return normalized.select(spec.id_col, YEAR_OF_BIRTH, "weighted_turnout", "normalized_turnout")
 
 
+def score_by_registration_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalize weighted turnout among voters who registered in the same year.
+
+    Voters without a usable registration date have no cohort and so no normalized score.
+    """
+    spec = voter_spec(spark, source_dir)
+    k = distinct_kept(voter_file(spark, source_dir), spec)
+    cleaned = history.with_cleaned_votes(prepare.with_year_of_birth(k, spec), spec)
+    weighted = scoring.with_weighted_turnout(scoring.with_weighted_votes(cleaned, spec), spec)
+    registered = parse_text_date(F.col(spec.reg_col), spec.date_format, spec.date_shape)
+    normalized = scoring.with_normalized_turnout(weighted.withColumn("reg_year", F.year(registered)), cohort_col="reg_year")
+    score = F.when(F.col("reg_year").isNotNull(), F.col("normalized_turnout")).alias("normalized_turnout")
+    return normalized.select(spec.id_col, "reg_year", "weighted_turnout", score)
+
+
+def score_from_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score a delimited export kept as one row per text line, repeated rows counted once."""
+    spec = voter_spec(spark, source_dir)
+    records = export_records(read_table(spark, source_dir, VOTER_EXPORT))
+    return score_distinct(records, spec).select(*short_score_columns(spec))
+
+
 def impute_recent_registrants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores of short-history voters pulled toward established voters of their birth decade."""
     spec = voter_spec(spark, source_dir)

@@ -7,6 +7,8 @@ are read as they are, with the scoring cells cast to text.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,28 @@ def read_voter_file(
     return df
 
 
+def export_records(lines: DataFrame) -> DataFrame:
+    """The records of delimited files given as lines (``file_name``, ``line_no``, ``line``), all as text.
+
+    The first line of each file names its fields. Files are read by their distinct headers,
+    so files may order their fields differently.
+    """
+    headers = lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
+    kinds = [r["header"] for r in headers.select("header").distinct().collect()]
+    options = {"mode": "FAILFAST", "quote": '"', "escape": '"', "nullValue": "\u0001"}
+    records = None
+    for header in kinds:
+        schema = ", ".join(f"{_q(name)} string" for name in next(csv.reader([header])))
+        own = lines.where("line_no > 1")
+        if len(kinds) > 1:
+            own = own.join(headers.where(F.col("header") == header), "file_name", "left_semi")
+        part = own.select(F.from_csv("line", schema, options).alias("r")).select("r.*")
+        records = part if records is None else records.unionByName(part)
+    if records is None:
+        raise ValueError("the export has no header line")
+    return records
+
+
 def check_voter_columns(df: DataFrame, spec: VoterSpec) -> None:
     """Fail, naming every absent column, unless all role and election columns exist."""
     have = set(df.columns)
