@@ -12,9 +12,11 @@ a threshold; a group is what links connect. Steps:
 3. Bands of the sketches are hashed into buckets. The number of bands follows from the
    threshold and the accepted chance to miss a pair that just reaches it.
 4. In each bucket, members are compared with the member that shares most buckets with
-   others. Where that leaves several components in a bucket, all pairs across components are
-   compared too. A group of copies thus costs one comparison a copy, not one a pair.
-5. Comparisons count the shingles that two whole sets share.
+   others. A group of copies thus costs one comparison a copy, not one a pair.
+5. Where that leaves several components in a bucket, its members get a second, longer sketch
+   of one bit a bin. Pairs across components are compared if these bits agree often enough:
+   by the sketch's concentration, a near pair fails that with the same accepted chance.
+6. Comparisons count the shingles that two whole sets share.
 
 Upper and lower case of A-Z are the same, words are runs of characters other than white
 space, and a text with fewer words than a shingle is one shingle. Null, empty and blank
@@ -47,6 +49,12 @@ _ROW_SHIFT = np.uint64(52)  # a block has at most 2**12 rows
 _KEY_MASK = np.uint64((1 << 52) - 1)
 _EMPTY = np.uint64(2**64 - 1)
 
+#: Length of the second sketch, a multiple of 64. Spark's generated code for comparing twice as many is too long to be compiled.
+BITS = 1024
+
+#: Parts into which the comparisons of a bucket are split.
+BUCKET_PARTS = 8
+
 
 class Similarity(NamedTuple):
     """What counts as near: ``100 * shared >= percent * all`` shingles of ``words`` words."""
@@ -61,6 +69,17 @@ class Similarity(NamedTuple):
     def bands(self) -> int:
         return math.ceil(math.log(self.miss) / math.log1p(-((self.percent / 100) ** self.band_rows)))
 
+    @property
+    def max_differing_bits(self) -> int:
+        """The most bits of :data:`BITS` in which near sets differ, but for the chance ``miss`` (Chernoff's bound)."""
+        expected = (1 - self.percent / 100) / 2  # bins that disagree still share their bit half of the time
+
+        def chance(bits: int) -> float:
+            x = bits / BITS
+            return math.exp(-BITS * (x * math.log(x / expected) + (1 - x) * math.log((1 - x) / (1 - expected))))
+
+        return next((n for n in range(math.ceil(BITS * expected) + 1, BITS) if chance(n) <= self.miss), BITS)
+
 
 def shingle_sets(block: Block, size: int) -> np.ndarray:
     """The distinct shingles of all rows in order; the upper 12 bits of each hold its row."""
@@ -81,6 +100,7 @@ def sketch(sets: np.ndarray, rows: int, bins: int) -> np.ndarray:
     """A row of ``bins`` numbers for each set; all of them filled unless the set is empty."""
     out = np.full((rows, bins), _EMPTY)
     row, item = (sets >> _ROW_SHIFT).astype(np.int64), sets & _KEY_MASK
+    open_rows = np.unique(row)
     for i in range(2 * bins):
         if not len(row):
             break
@@ -88,9 +108,10 @@ def sketch(sets: np.ndarray, rows: int, bins: int) -> np.ndarray:
         place = ((thrown >> np.uint64(32)) * np.uint64(bins)) >> np.uint64(32) if i < bins else np.uint64(i - bins)
         value = np.uint64(i << 32) | (thrown & np.uint64(0xFFFFFFFF))
         np.minimum.at(out.reshape(-1), row * bins + place.astype(np.int64), value)
-        open_rows = (out == _EMPTY).any(axis=1)
-        if not open_rows.all():
-            left = open_rows[row]
+        still = (out[open_rows] == _EMPTY).any(axis=1)
+        if not still.all():
+            open_rows = open_rows[still]
+            left = np.isin(row, open_rows)
             row, item = row[left], item[left]
     return out
 
@@ -115,6 +136,16 @@ def _signature(near: Similarity):
     return measure
 
 
+def _bit_sketch(near: Similarity):
+    """Per document: one bit of each bin of a sketch with :data:`BITS` bins, 64 to a number."""
+
+    def measure(block: Block) -> list[np.ndarray]:
+        bins = sketch(shingle_sets(block, near.words), len(block.offsets) - 1, BITS)
+        return [np.packbits((bins & np.uint64(1)).astype(bool), axis=1).view(np.int64)]
+
+    return measure
+
+
 def _shingle_lists(texts: DataFrame, near: Similarity) -> DataFrame:
     """``doc_id`` and the shingles of each text."""
 
@@ -175,9 +206,28 @@ def near_duplicate_groups(docs: DataFrame, near: Similarity = Similarity()) -> D
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     main = main.where("parts > 1").select("bucket", F.col("main.component").alias("main"))
     split = materialize(named.join(main, "bucket"))
-    others = split.where("component != main").select("bucket", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a"))
-    across = others.join(split, "bucket").where("component != component_a and (component = main or component < component_a)").where(near_in_size)
-    more = _linked(docs, materialize(across.select("a", F.col("doc_id").alias("b")).distinct()), near)
+    texts = with_ids(docs, materialize(split.select("doc_id").distinct()), "left_semi")
+    bits = add_columns(texts, "text", [T.StructField("bits", T.ArrayType(T.LongType()))], _bit_sketch(near))
+    bits = bits.select("doc_id", "bits").dropDuplicates(["doc_id"])
+    buckets = split.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))  # one a band at most
+    split = materialize(split.join(bits.join(buckets, "doc_id"), "doc_id"))
+    of_a = [F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "bits", "buckets")]
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKET_PARTS)).alias("part")
+    others = split.where("component != main").select("bucket", part, F.col("n_shingles").alias("n_a"), *of_a)
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BUCKET_PARTS - 1).cast("long")))
+    # Short tables with much to compare: a fixed number of partitions keeps them from being merged by size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = lambda df: df.repartition(tasks, "bucket", "part")
+    differing = " + ".join(f"bit_count(bits[{i}] ^ bits_a[{i}])" for i in range(BITS // 64))
+    across = (
+        spread(others)
+        .join(spread(split.withColumn("part", every_part)), ["bucket", "part"])
+        .where("component != component_a and (component = main or component < component_a)")
+        .where(near_in_size)
+        .where(f"{differing} <= {near.max_differing_bits}")
+        .where("array_intersect(buckets, buckets_a)[0] = bucket")  # once, however many buckets two share
+    )
+    more = _linked(docs, materialize(across.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct()), near)
     groups = connected_components(links.union(more))
 
     named = sketched.select("doc_id", *same_set).distinct().join(classes, same_set, "left")
