@@ -50,6 +50,17 @@ def election_weights_by_party(cleaned: DataFrame, spec: VoterSpec) -> DataFrame:
     return out.select("election", "party", "eligible", "voted", "turnout_rate")
 
 
+def suspect_elections(cleaned: DataFrame, spec: VoterSpec, county_col: str = "county_code") -> DataFrame:
+    """Elections with zero or full turnout among eligible rows, per county and (``overall``) in all rows."""
+    counties = _election_counts(cleaned, spec, [F.col(_q(county_col))]).drop("turnout_rate")
+    everywhere = counties.groupBy("election").agg(F.sum("eligible").alias("eligible"), F.sum("voted").alias("voted"))
+    everywhere = everywhere.withColumn(county_col, F.lit(None).cast("string")).withColumn("overall", F.lit(True))
+    both = counties.withColumn("overall", F.lit(False)).unionByName(everywhere)
+    problem = F.when(F.col("voted") == 0, "zero").when(F.col("voted") == F.col("eligible"), "full")
+    both = both.where("eligible > 0").withColumn("problem", problem).where("problem is not null")
+    return both.select("election", county_col, "eligible", "voted", "problem", "overall")
+
+
 def top_counties_by_score(scored: DataFrame, n: int = 10, county_col: str = "county_code") -> DataFrame:
     """The ``n`` counties with the highest mean score, ranked 1..n (ties by county code).
 
@@ -81,7 +92,8 @@ def score_rank_within_county(
     a county holding most voters spreads over many slices. Within a slice a window
     per (slice, county) gives the local count of smaller scores; the counts of the
     county's earlier slices come from a table of slice totals with at most
-    ``slices + counties`` rows. The ranks are joined back on (county, score).
+    ``slices + counties`` rows. The ranks are joined back on (county, score); rows without
+    a score take no part in that join.
     """
     from civicscore.session import materialize
 
@@ -101,7 +113,7 @@ def score_rank_within_county(
         "__local", F.coalesce(F.sum("__c").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
     # A slice holds a contiguous run of (county, score), so (slice, county) pairs
-    # number at most slices + counties: a bounded table, safe to broadcast.
+    # number at most slices + counties; whether to broadcast them is decided by their size.
     totals = values.groupBy("__slice", county_col).agg(F.sum("__c").alias("__slice_n"))
     earlier = Window.partitionBy(county_col).orderBy("__slice")
     offsets = totals.select(
@@ -112,13 +124,15 @@ def score_rank_within_county(
         ),
         F.sum("__slice_n").over(Window.partitionBy(county_col)).alias("__n"),
     )
-    values = values.join(F.broadcast(offsets), ["__slice", county_col])
+    values = values.join(offsets, ["__slice", county_col])
     smaller = F.col("__offset") + F.col("__local")
     rank = F.when(F.col("__n") == 1, F.lit(0.0)).otherwise(
         smaller.cast("double") / (F.col("__n") - 1).cast("double")
     )
     values = values.select(county_col, NORMALIZED_TURNOUT, rank.alias("county_percent_rank"))
-    return scored.join(values, [county_col, NORMALIZED_TURNOUT], "left")
+    ranked = scored.where(F.col(NORMALIZED_TURNOUT).isNotNull()).join(values, [county_col, NORMALIZED_TURNOUT], "left")
+    unscored = scored.where(F.col(NORMALIZED_TURNOUT).isNull())
+    return ranked.unionByName(unscored.withColumn("county_percent_rank", F.lit(None).cast("double")))
 
 
 def approx_score_quantiles(scored: DataFrame, cohort_col: str = EFFECTIVE_REG_DATE) -> DataFrame:

@@ -76,6 +76,12 @@ def weights_row(cleaned: DataFrame, spec: VoterSpec) -> DataFrame:
     )
 
 
+def saved_weights_row(weights: DataFrame, spec: VoterSpec) -> DataFrame:
+    """The row of :func:`weights_row` from a saved table of ``election`` and ``weight``."""
+    of = lambda e: F.max(F.when(F.col("election") == F.lit(e.code), F.col("weight")))
+    return weights.agg(*[of(e).alias(f"{_W}{i}") for i, e in enumerate(spec.elections)])
+
+
 def with_weighted_votes(cleaned: DataFrame, spec: VoterSpec, weights: DataFrame | None = None) -> DataFrame:
     """Add ``<election>_weighted`` = cleaned vote times the election's weight.
 
@@ -121,15 +127,20 @@ def with_normalized_turnout(
     value_col: str = WEIGHTED_TURNOUT,
     out_col: str = NORMALIZED_TURNOUT,
     bounded_cohorts: bool = True,
+    saved_maxima: DataFrame | None = None,
 ) -> DataFrame:
     """Divide ``value_col`` by its cohort's maximum; null where that maximum is 0.
 
+    The maxima are those of ``df`` unless ``saved_maxima``, a table written from
+    :func:`cohort_max`, is given; cohorts it lacks then get null.
+
     ``bounded_cohorts`` says the cohort count has a bound independent of the data
     (first-election and birth-year cohorts do), so the maxima are broadcast. For an
     arbitrary cohort column the join is left to adaptive execution, which broadcasts
     only when the measured maxima are small.
     """
-    maxima = cohort_max(df, cohort_col, value_col).select(
+    maxima = cohort_max(df, cohort_col, value_col) if saved_maxima is None else saved_maxima
+    maxima = maxima.select(
         F.col(_q(cohort_col)).alias("__cohort"), F.col("cohort_max").alias("__cohort_max")
     )
     if bounded_cohorts:

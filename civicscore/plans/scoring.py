@@ -8,11 +8,13 @@ written table.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicscore.functions.dates import parse_text_date
-from civicscore.operators import history, prepare, scoring
+from civicscore.operators import history, prepare, reports, scoring
 from civicscore.operators.impute import impute_recent_registrants as impute_scores
 from civicscore.plans.common import (
     VOTER_EXPORT,
@@ -24,10 +26,10 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import Scratch, job_path, write_table, write_tables
+from civicscore.session import Scratch, job_path, materialize, write_table, write_tables
 from civicscore.sources.tables import read_table
 from civicscore.sources.voter_file import check_voter_columns, export_records, select_voter_columns
-from civicscore.spec import EFFECTIVE_REG_DATE, YEAR_OF_BIRTH
+from civicscore.spec import EFFECTIVE_REG_DATE, YEAR_OF_BIRTH, VoterSpec
 
 
 def load_voter_file(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,6 +172,50 @@ def score_voter_file_dedup(spark: SparkSession, source_dir: str, output_dir: str
         return spark.read.parquet(out + "/scored")
 
 
+def score_with_saved_weights(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the voter roll with the weights and cohort maxima of a run on the voter file.
+
+    Scores stay comparable between deliveries, as a voter's score doesn't depend on the rest
+    of the new file; values above 1 are possible. Writes ``<out>/weights`` and ``<out>/maxima``.
+    """
+    spec = voter_spec(spark, source_dir)
+    out = output_dir or job_path(spark, "score_with_saved_weights", source_dir)
+    with Scratch(spark) as scratch:
+        k = distinct_kept(voter_file(spark, source_dir), spec, scratch=scratch)
+        cleaned = history.with_cleaned_votes(prepare.with_year_of_birth(k, spec), spec)
+        weighted = scoring.with_weighted_turnout(scoring.with_weighted_votes(cleaned, spec), spec)
+        write_tables({out + "/weights": scoring.election_weights(cleaned, spec), out + "/maxima": scoring.cohort_max(weighted)})
+    weights = scoring.saved_weights_row(spark.read.parquet(out + "/weights"), spec)
+    cleaned = history.with_cleaned_votes(_checked_roll(spark, source_dir, spec), spec)
+    weighted = scoring.with_weighted_turnout(scoring.with_weighted_votes(cleaned, spec, weights), spec)
+    scored = scoring.with_normalized_turnout(weighted, saved_maxima=spark.read.parquet(out + "/maxima"))
+    return scored.select(spec.id_col, EFFECTIVE_REG_DATE, "weighted_turnout", "normalized_turnout")
+
+
+def _checked_roll(spark: SparkSession, source_dir: str, spec: VoterSpec) -> DataFrame:
+    """The prepared voter roll; fails on an unreadable birth date even if no later step reads it."""
+    prepared = prepare.prepare_voters(read_table(spark, source_dir, VOTER_ROLL), spec)
+    prepared.agg(F.max(YEAR_OF_BIRTH)).first()
+    return prepared
+
+
+def flag_suspect_elections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elections in which none or all of the eligible voters voted, overall or in one county.
+
+    History is probably missing there and distorts the scores. A warning names each
+    election with no votes at all.
+    """
+    spec = voter_spec(spark, source_dir)
+    _checked_roll(spark, source_dir, spec)
+    roll = select_voter_columns(read_table(spark, source_dir, VOTER_ROLL), spec, keep=("county_code",))
+    cleaned = history.with_cleaned_votes(prepare.filter_parties(roll, spec), spec)
+    suspect = materialize(reports.suspect_elections(cleaned, spec))
+    silent = suspect.where("overall and problem = 'zero'").select("election").collect()  # at most one row an election
+    if silent:
+        warnings.warn("no eligible voter voted in " + ", ".join(sorted(r.election for r in silent)), stacklevel=2)
+    return suspect.drop("overall")
+
+
 def score_all_parties(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every row with no party filter; weights and maxima over the whole file."""
     spec = voter_spec(spark, source_dir, parties=None)
