@@ -15,7 +15,7 @@ from civicscore.plans.common import (
     voter_file,
     voter_spec,
 )
-from civicscore.session import job_path, replace_outputs, sibling, write_tables
+from civicscore.session import job_path, materialize, replace_outputs, sibling, write_tables
 from civicscore.sources.tables import read_table
 from civicscore.sources.voter_file import check_voter_columns, select_voter_columns
 from civicscore.spec import EFFECTIVE_REG_DATE, NORMALIZED_TURNOUT
@@ -163,14 +163,16 @@ def turnout_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Scores: ``weighted_turnout``, ``normalized_turnout``, ``imputed_turnout`` (shrinkage
     toward the birth decade) and ``smoothed_turnout`` (beta-binomial posterior mean), over
-    K rows whose voter has a label.
+    K rows whose voter has a label. Voters whose birth decade has no prior have no smoothed
+    score; they are left out of every curve and counted in ``left_out``.
     """
     spec = voter_spec(spark, source_dir)
     scored = impute.impute_recent_registrants(score_distinct(voter_file(spark, source_dir), spec), spec)
     counted = impute.history_counts(scored.drop("n_eligible"), spec)
     smoothed = impute.bayes_smoothed_turnout(counted, impute.fit_beta_prior(counted))
     labels = read_table(spark, source_dir, TURNOUT_LABELS).select("voter_id", "voted")
-    labeled = smoothed.join(labels, "voter_id")
-    return reports.score_auc(
-        labeled, ["weighted_turnout", "normalized_turnout", "imputed_turnout", "smoothed_turnout"]
-    )
+    scores = ["weighted_turnout", "normalized_turnout", "imputed_turnout", "smoothed_turnout"]
+    labeled = materialize(smoothed.join(labels, "voter_id").select(*scores, "voted"))
+    left_out = labeled.where(F.col("smoothed_turnout").isNull()).count()
+    curves = reports.score_auc(labeled.where(F.col("smoothed_turnout").isNotNull()), scores)
+    return curves.withColumn("left_out", F.lit(left_out).cast("bigint"))
