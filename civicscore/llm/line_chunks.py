@@ -1,15 +1,21 @@
-"""Passages of several lines that repeat across documents, removed but for their first place.
+"""Passages that repeat across documents, removed but for their first place.
 
-Lines are gathered into chunks whose boundaries depend on the lines alone: a chunk ends where
-a rolling hash over the last two line hashes is even, and around every line of
-``LONG_LINE`` words or more. A passage is therefore cut alike in every document, whatever
-stands before it. Chunks that hold several lines or a long one are counted by hash, those with
-a repeated hash are compared byte by byte, and all but the first (by document id and place)
-are removed. Single short lines stay, however often they occur.
+A passage is a run of whole lines, blank lines aside. Two kinds of runs are compared:
 
-A document is a copy as a whole if half of its text or more would go, and with it four fifths
-or more of the chunks that may go at all. It keeps its text and is left to the removal of
-duplicate documents. So no document becomes empty.
+* From every line on, the shortest run of ``PASSAGE_WORDS`` words or more, and likewise the
+  shortest one up to every line. Where such a run begins and ends depends on its own lines
+  alone, and the runs inside a passage cover all its lines. So a repeated passage of
+  ``PASSAGE_WORDS`` words or more goes in full, whatever stands around it.
+* Chunks of several lines with fewer words. A chunk ends where a rolling hash over the last two
+  lines is even, and around every line of ``PASSAGE_WORDS`` words or more. They find part of
+  the shorter passages.
+
+Runs are counted by hash, and those with a repeated hash are compared byte by byte. All but the
+first (by document id and place) are removed. Single short lines stay, however often they occur,
+unless they are part of a longer passage.
+
+A document is a copy as a whole if half of its text or more would go. It keeps its
+text and is left to the removal of duplicate documents. So no document becomes empty.
 
 A null text stays null, and rows with a null document id keep their text. Rows that repeat a
 document id are one document: what goes from one of them goes from all. All steps are
@@ -27,8 +33,9 @@ from civicscore.llm.joins import with_ids
 from civicscore.session import materialize
 from civicscore.sources.tables import read_table
 
-LONG_LINE = 50
-COPY_SHARE = 0.8
+PASSAGE_WORDS = 50
+#: The share of a text that has to repeat for the document to count as a copy.
+COPY_SHARE = 0.5
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -36,70 +43,106 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _chunks(text: Column) -> Column:
-    """The chunks of a text: number, count of lines, whether a long line, and text of each."""
+def _lines(text: Column) -> Column:
+    """The lines of a text that hold words: place, text, hash and count of words of each."""
+
+    def line(value: Column, at: Column) -> Column:
+        blanks = F.replace(F.replace(value, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+        words = F.size(F.array_remove(F.split(blanks, " "), ""))
+        return F.struct(at.alias("at"), value.alias("text"), F.xxhash64(value).alias("h"), words.alias("words"))
+
+    return F.filter(F.transform(F.split(text, "\n", -1), line), lambda x: x["words"] > 0)
+
+
+def _reach(lines: Column) -> Column:
+    """How many of the first lines hold ``PASSAGE_WORDS`` words; null if all of them hold fewer."""
+    add = lambda sum_, x: F.when(sum_["words"] >= PASSAGE_WORDS, sum_).otherwise(
+        F.struct((sum_["n"] + 1).alias("n"), (sum_["words"] + x["words"]).alias("words"))
+    )
+    none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("words"))
+    return F.aggregate(lines, none, add, lambda sum_: F.when(sum_["words"] >= PASSAGE_WORDS, sum_["n"]))
+
 
-    def mark(line: Column) -> Column:
-        # Words are counted by the white space between them, near enough to tell a long line.
-        spaces = F.length(line) - F.length(F.translate(line, " \t", ""))
-        return F.struct(F.xxhash64(line).alias("h"), (spaces >= LONG_LINE - 1).alias("long"))
+def _words(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0), lambda n, x: n + x["words"])
 
-    def ends(marks: Column) -> Column:
-        def end(this: Column, i: Column) -> Column:
-            after, rolled = F.get(marks, i + 1), F.xxhash64(F.get(marks, i - 1)["h"], this["h"])
-            return F.when(after.isNull() | this["long"] | after["long"] | (rolled % 2 == 0), i + 1)
 
-        return F.filter(F.transform(marks, end), lambda e: e.isNotNull())
+def _runs(lines: Column) -> Column:
+    """The runs of lines to compare, each once: index of the first line and count of lines."""
+    run = lambda first, n: F.struct(first.cast("int").alias("i"), n.cast("int").alias("n"))
 
-    def cut(lines: Column, marks: Column, ends: Column) -> Column:
+    def onward(_: Column, i: Column) -> Column:
+        # Every line has a word, so PASSAGE_WORDS lines suffice; mostly a few do.
+        n = F.coalesce(_reach(F.slice(lines, i + 1, 6)), _reach(F.slice(lines, i + 1, PASSAGE_WORDS)))
+        return F.when(n.isNotNull(), run(i, n))
+
+    def back(_: Column, i: Column) -> Column:
+        upto = lambda most: F.reverse(F.slice(lines, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most))))
+        n = F.coalesce(_reach(upto(6)), _reach(upto(PASSAGE_WORDS)))
+        # A run that needs its last line is also the shortest one from its first line on.
+        return _bound(n, lambda n: F.when(_words(F.slice(lines, i + 2 - n, n - 1)) >= PASSAGE_WORDS, run(i + 1 - n, n)))
+
+    def end(this: Column, i: Column) -> Column:
+        after, rolled = F.get(lines, i + 1), F.xxhash64(F.get(lines, i - 1)["h"], this["h"])
+        is_long = (this["words"] >= PASSAGE_WORDS) | (after["words"] >= PASSAGE_WORDS)
+        return F.when(after.isNull() | is_long | (rolled % 2 == 0), i + 1)
+
+    def chunks(ends: Column) -> Column:
         def chunk(last: Column, k: Column) -> Column:
             first = F.when(k == 0, 0).otherwise(F.get(ends, k - 1))
-            return F.struct(
-                k.alias("k"),
-                (last - first).alias("n"),
-                F.get(marks, first)["long"].alias("long"),
-                F.array_join(F.slice(lines, first + 1, last - first), "\n").alias("text"),
-            )
+            short = _words(F.slice(lines, first + 1, last - first)) < PASSAGE_WORDS
+            return F.when((last - first > 1) & short, run(first, last - first))
 
         return F.transform(ends, chunk)
 
-    with_marks = lambda lines: _bound(F.transform(lines, mark), lambda marks: _bound(ends(marks), lambda e: cut(lines, marks, e)))
-    return _bound(F.split(text, "\n", -1), with_marks)
+    ends = F.filter(F.transform(lines, end), lambda e: e.isNotNull())
+    every = F.concat(F.transform(lines, onward), F.transform(lines, back), _bound(ends, chunks))
+    return F.filter(every, lambda r: r.isNotNull())
 
 
-def _may_go(chunk: Column) -> Column:
-    return (chunk["n"] > 1) | chunk["long"]
+def _passages(docs: DataFrame) -> DataFrame:
+    """The runs of lines to compare: ``doc_id``, places of the ``first`` and ``last`` line, ``hash``, ``passage``."""
 
+    def passages(lines: Column) -> Column:
+        def passage(run: Column) -> Column:
+            text = F.array_join(F.transform(F.slice(lines, run["i"] + 1, run["n"]), lambda x: x["text"]), "\n")
+            first, last = F.get(lines, run["i"])["at"], F.get(lines, run["i"] + run["n"] - 1)["at"]
+            return F.struct(first.alias("first"), last.alias("last"), text.alias("passage"))
 
-def _passages(docs: DataFrame) -> DataFrame:
-    """The chunks that may be removed: ``doc_id``, ``k``, ``hash``, ``chunk``."""
-    each = docs.where("doc_id is not null and text is not null").select("doc_id", F.inline(F.filter(_chunks(F.col("text")), _may_go)))
-    each = each.where("trim(text) != ''")
-    return each.select("doc_id", "k", F.xxhash64("text").alias("hash"), F.col("text").alias("chunk"))
+        return F.transform(_runs(lines), passage)
+
+    each = docs.where("doc_id is not null and text is not null").select("doc_id", F.inline(_bound(_lines(F.col("text")), passages)))
+    return each.select("doc_id", "first", "last", F.xxhash64("passage").alias("hash"), "passage")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Where a chunk repeats an earlier one: ``doc_id`` and ``k``, the chunk's number in its document."""
-    counts = _passages(docs).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    found = materialize(with_ids(_passages(docs), materialize(counts), "left_semi", "hash"))
-    first = found.groupBy("hash", "chunk").agg(F.min(F.struct("doc_id", "k")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return found.join(first, ["hash", "chunk"]).where(F.struct("doc_id", "k") != F.col("first")).select("doc_id", "k")
+    """Where a passage repeats an earlier one: ``doc_id`` and the places of its ``first`` and ``last`` line."""
+    hashes = materialize(_passages(docs).select("doc_id", "hash"))
+    repeated = materialize(hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
+    # Only documents that hold a repeated hash are read for the passages themselves.
+    holders = materialize(with_ids(hashes, repeated, "left_semi", "hash").select("doc_id").distinct())
+    found = materialize(with_ids(_passages(with_ids(docs, holders, "left_semi")), repeated, "left_semi", "hash"))
+    origin = F.min(F.struct("doc_id", "first", "last")).alias("origin")
+    origins = found.groupBy("hash", "passage").agg(origin, F.count("*").alias("n")).where("n > 1")
+    # A run that overlaps its own first place, as in a line repeated many times, is part of that place.
+    apart = (F.col("doc_id") != F.col("origin.doc_id")) | (F.col("first") > F.col("origin.last"))
+    return found.join(origins, ["hash", "passage"]).where(apart).select("doc_id", "first", "last")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any other columns) with repeated passages taken out of the texts."""
-    repeats = materialize(repeated_passages(docs))
-    removed = repeats.groupBy("doc_id").agg(F.collect_set("k").alias("_removed"))
-    both = with_ids(docs, removed, "left", size=repeats.count())
-
-    def rest(chunks: Column) -> Column:
-        text = lambda some, by="": F.array_join(F.transform(some, lambda c: c["text"]), by)
-        gone = F.filter(chunks, lambda c: F.array_contains("_removed", c["k"]))
-        kept = F.filter(chunks, lambda c: ~F.array_contains("_removed", c["k"]))
-        is_copy = lambda n: (n >= COPY_SHARE * F.length(text(F.filter(chunks, _may_go)))) & (2 * n >= F.length("text"))
-        return _bound(F.length(text(gone)), lambda n: F.when(is_copy(n), F.col("text")).otherwise(text(kept, "\n")))
-
-    cleaned = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(_bound(_chunks(F.col("text")), rest))
+    lines = repeated_passages(docs).select("doc_id", F.explode(F.sequence("first", "last")).alias("at"))
+    removed = materialize(lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("_removed")))
+    both = with_ids(docs, removed, "left")
+
+    def rest(lines: Column) -> Column:
+        # What stands before each removed line and after the last one.
+        before = lambda at, k: F.slice(lines, F.coalesce(F.get("_removed", k - 1), F.lit(-1)) + 2, at - F.coalesce(F.get("_removed", k - 1), F.lit(-1)) - 1)
+        return F.array_join(F.flatten(F.transform(F.concat("_removed", F.array(F.size(lines))), before)), "\n")
+
+    is_copy = lambda kept: F.length(F.btrim(kept, F.lit(" \t\r\n"))) <= (1 - COPY_SHARE) * F.length("text")
+    kept = _bound(_bound(F.split("text", "\n", -1), rest), lambda kept: F.when(is_copy(kept), F.col("text")).otherwise(kept))
+    cleaned = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept)
     return both.select(*[cleaned.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -24,7 +24,22 @@ def test_passages_go_from_later_documents(spark):
         before, after = texts[i].split("\n"), rows[i].split("\n")
         repeated = set(passage + long_line)
         assert [x for x in after if x not in repeated] == [x for x in before if x not in repeated]
-        assert len([x for x in after if x in repeated]) <= (6 if i % 2 else 0)  # at most the passage's ends
+        assert not [x for x in after if x in repeated]
+
+
+def test_passages_of_a_few_lines_go_in_full(spark):
+    rng = random.Random(8)
+    passages = {n: [made_up(rng, n, 60 // n + 1) for _ in range(10)] for n in (2, 3, 4, 5)}
+    passages[6] = [made_up(rng, 1, 55) + made_up(rng, 5, 2) for _ in range(10)]  # one long line, then short ones
+    texts, own = [], []
+    for some in passages.values():
+        for passage in some:
+            for _ in range(3):
+                above, below = made_up(rng, 8), made_up(rng, 8)
+                texts.append("\n".join([*above, *passage, *below]))
+                own.append("\n".join(above + below))
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert rows == {i: own[i] if i % 3 else texts[i] for i in range(len(texts))}
 
 
 def test_odd_rows_and_copies_are_left(spark):
