@@ -14,7 +14,7 @@ Runs are counted by hash, and those with a repeated hash are compared byte by by
 first (by document id and place) are removed. Single short lines stay, however often they occur,
 unless they are part of a longer passage.
 
-A document is a copy as a whole if half of its text or more would go. It keeps its
+A document is a copy as a whole if no more than a tenth of its text would be left. It keeps its
 text and is left to the removal of duplicate documents. So no document becomes empty.
 
 A null text stays null, and rows with a null document id keep their text. Rows that repeat a
@@ -34,8 +34,8 @@ from civicscore.session import materialize
 from civicscore.sources.tables import read_table
 
 PASSAGE_WORDS = 50
-#: The share of a text that has to repeat for the document to count as a copy.
-COPY_SHARE = 0.5
+#: Two texts that share nine tenths of their words have a similarity of 0.8, that of near duplicates.
+COPY_SHARE = 0.9
 
 
 def _bound(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -42,6 +42,20 @@ def test_passages_of_a_few_lines_go_in_full(spark):
     assert rows == {i: own[i] if i % 3 else texts[i] for i in range(len(texts))}
 
 
+def test_short_documents_lose_a_shared_passage(spark):
+    rng = random.Random(9)
+    shared = made_up(rng, 1, 60)
+    own = ["\n".join(made_up(rng, n // 5, 5)) for n in (20, 40, 55) for _ in range(5)]
+    rows = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, ["\n".join([*shared, x]) for x in own])).collect()}
+    assert [rows[i] for i in range(1, len(own))] == own[1:]
+
+
+def test_a_line_repeated_many_times_keeps_its_first_passage(spark):
+    line = "ten words that stand here again and again and again"
+    rows = remove_repeated_passages(documents(spark, ["\n".join([line] * 40 + made_up(random.Random(3), 9))])).collect()
+    assert rows[0].text.split("\n").count(line) == 5
+
+
 def test_odd_rows_and_copies_are_left(spark):
     copy = "\n".join(made_up(random.Random(1), 40))
     texts = [*ODD_TEXTS, copy, copy, "x\nx\nx", "x\nx\nx"]
