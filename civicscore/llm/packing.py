@@ -3,8 +3,8 @@
 Within a packed sequence attention stays inside each document, so a piece of *n* tokens costs
 ``n * linear + n * n * quadratic``. Each task takes its documents in pools of about
 ``POOL_TOKENS`` tokens. A pool gets just the sequences that its tokens fill; pieces go, in
-descending order, to the sequence of lowest cost with room for them, and where none of the
-cheapest has room, a piece is cut to fill the cheapest. So every sequence of a pool is full
+descending order, to the sequence of lowest cost with room for them, and only where none of the
+pool has room, a piece is cut to fill the cheapest. So every sequence of a pool is full
 but for one. No data is shuffled, and memory is bounded by the pool and its longest text.
 
 A null or empty text consists of the end token alone; repeated rows are packed as often as
@@ -43,7 +43,7 @@ class Cost(NamedTuple):
         return n * self.linear + n * n * self.quadratic
 
 
-def assign(lengths: list[int], size: int, cost: Cost, tries: int = 16) -> list[tuple[int, int, int, int, int]]:
+def assign(lengths: list[int], size: int, cost: Cost) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold each token of each document once."""
     pieces, out, sequence = [], [], 0
     for doc, n in enumerate(lengths):
@@ -53,27 +53,22 @@ def assign(lengths: list[int], size: int, cost: Cost, tries: int = 16) -> list[t
         if n % size:
             pieces.append((-(n % size), doc, n - n % size))
     total = -sum(p[0] for p in pieces)
-    # (cost so far, number, tokens so far, room): rooms add up to the tokens that are left.
-    open_sequences = [(0.0, sequence + k, 0, min(size, total - k * size)) for k in range(-(-total // size))]
+    # Rooms add up to the tokens that are left.
+    rooms = np.minimum(size, total - size * np.arange(-(-total // size)))
+    filled, spent = np.zeros_like(rooms), np.zeros(len(rooms))
     heapq.heapify(pieces)
     while pieces:
         n, doc, start = heapq.heappop(pieces)
-        n, passed = -n, []
-        while open_sequences and len(passed) < tries and open_sequences[0][3] < n:
-            passed.append(heapq.heappop(open_sequences))
-        if not open_sequences or open_sequences[0][3] < n:
-            chosen = passed.pop(0)
-        else:
-            chosen = heapq.heappop(open_sequences)
-        for other in passed:
-            heapq.heappush(open_sequences, other)
-        spent, number, filled, room = chosen
-        put = min(n, room)
-        out.append((doc, start, put, number, filled))
+        n = -n
+        fits = rooms >= n
+        k = int(np.argmin(np.where(fits if fits.any() else rooms > 0, spent, np.inf)))
+        put = min(n, int(rooms[k]))
+        out.append((doc, start, put, sequence + k, int(filled[k])))
         if put < n:
             heapq.heappush(pieces, (put - n, doc, start + put))
-        if put < room:
-            heapq.heappush(open_sequences, (spent + cost.of(put), number, filled + put, room - put))
+        rooms[k] -= put
+        filled[k] += put
+        spent[k] += cost.of(put)
     return out
 
 

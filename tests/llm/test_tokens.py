@@ -102,3 +102,15 @@ def test_costs_are_balanced():
         costs[sequence] += cost.of(n)
     values = sorted(costs.values())[1:]  # one sequence may be partly filled
     assert values[-1] / values[0] < 1.3
+
+
+def test_documents_are_cut_only_if_no_sequence_has_room():
+    lengths = [int(n) for n in np.random.default_rng(4).lognormal(5.5, 1.2, 1600)]
+    placed = packing.assign(lengths, 2048, packing.Cost())
+    rooms = defaultdict(int)
+    for _, _, n, sequence, _ in placed:
+        rooms[sequence] += n
+    for doc, start, n, sequence, _ in placed:
+        if n < min(2048, lengths[doc] - start):
+            assert max(rooms.values()) < lengths[doc] - start
+        rooms[sequence] -= n
