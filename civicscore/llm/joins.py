@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_IDS = 2_000_000
 
 
-def with_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str = "doc_id", size: int | None = None) -> DataFrame:
-    """``docs`` joined on ``id_col`` with a short table, without moving the texts if its size allows it.
+def with_ids(docs: DataFrame, ids: DataFrame, how: str, id_col: str | list[str] = "doc_id", size: int | None = None) -> DataFrame:
+    """``docs`` joined on ``id_col`` (one column or several) with a short table, without moving the texts if its size allows it.
 
-    ``how`` is a Spark join type that never repeats the right side, such as ``left_semi`` or
-    ``left_anti``. ``size`` is the number of values in ``ids``, which is counted if it is not
+    ``how`` is a Spark join type, such as ``left_semi`` or ``left_anti``. ``size`` is the number of values in ``ids``, which is counted if it is not
     given. A short list is sent to every executor; a longer one is joined by shuffling both
     sides.
     """

@@ -13,15 +13,17 @@ a threshold; a group is what links connect. Steps:
    threshold and the accepted chance to miss a pair that just reaches it.
 4. In each bucket, members are compared with the member that shares most buckets with
    others. A group of copies thus costs one comparison a copy, not one a pair.
-5. Where that leaves several components in a bucket, its members get a second, longer sketch
-   of one bit a bin. Pairs across components are compared if these bits agree often enough:
-   by the sketch's concentration, a near pair fails that with the same accepted chance.
-6. Comparisons count the shingles that two whole sets share.
+5. Where that leaves several components in a bucket, members of different ones are compared
+   with each other. Each is described by the shingles in which it differs from the member of
+   step 4. These lists are short, and two of them tell exactly how far their sets differ. A
+   parity bit for each of ``PARITY_BITS`` hashes of shingles comes first: two sets differ in at
+   least as many shingles as in parities, so most pairs are settled by that.
 
 Upper and lower case of A-Z are the same, words are runs of characters other than white
 space, and a text with fewer words than a shingle is one shingle. Null, empty and blank
-texts have no shingle and are linked with nothing. Rows that repeat a document id stand for
-one document, and rows with a null id are left alone.
+texts have no shingle and are linked with nothing. Rows of equal id and text are one document.
+Rows of equal id and different texts are compared like any others, and rows with a null id are
+left alone.
 """
 
 from __future__ import annotations
@@ -49,8 +51,8 @@ _ROW_SHIFT = np.uint64(52)  # a block has at most 2**12 rows
 _KEY_MASK = np.uint64((1 << 52) - 1)
 _EMPTY = np.uint64(2**64 - 1)
 
-#: Length of the second sketch, a multiple of 64. Spark's generated code for comparing twice as many is too long to be compiled.
-BITS = 1024
+#: Parities kept for a set, a multiple of 64.
+PARITY_BITS = 1024
 
 #: Parts into which the comparisons of a bucket are split.
 BUCKET_PARTS = 8
@@ -69,17 +71,6 @@ class Similarity(NamedTuple):
     def bands(self) -> int:
         return math.ceil(math.log(self.miss) / math.log1p(-((self.percent / 100) ** self.band_rows)))
 
-    @property
-    def max_differing_bits(self) -> int:
-        """The most bits of :data:`BITS` in which near sets differ, but for the chance ``miss`` (Chernoff's bound)."""
-        expected = (1 - self.percent / 100) / 2  # bins that disagree still share their bit half of the time
-
-        def chance(bits: int) -> float:
-            x = bits / BITS
-            return math.exp(-BITS * (x * math.log(x / expected) + (1 - x) * math.log((1 - x) / (1 - expected))))
-
-        return next((n for n in range(math.ceil(BITS * expected) + 1, BITS) if chance(n) <= self.miss), BITS)
-
 
 def shingle_sets(block: Block, size: int) -> np.ndarray:
     """The distinct shingles of all rows in order; the upper 12 bits of each hold its row."""
@@ -136,109 +127,114 @@ def _signature(near: Similarity):
     return measure
 
 
-def _bit_sketch(near: Similarity):
-    """Per document: one bit of each bin of a sketch with :data:`BITS` bins, 64 to a number."""
-
-    def measure(block: Block) -> list[np.ndarray]:
-        bins = sketch(shingle_sets(block, near.words), len(block.offsets) - 1, BITS)
-        return [np.packbits((bins & np.uint64(1)).astype(bool), axis=1).view(np.int64)]
-
-    return measure
-
-
 def _shingle_lists(texts: DataFrame, near: Similarity) -> DataFrame:
-    """``doc_id`` and the shingles of each text."""
+    """The ``id`` of each text, its shingles and their parities, 64 to a number."""
 
     def run(batches):
         for batch in batches:
-            first = 0
             for block in blocks(batch.column(1)):
                 rows = len(block.offsets) - 1
                 sets = shingle_sets(block, near.words)
                 bounds = np.searchsorted(sets, np.arange(rows, dtype=np.uint64) << _ROW_SHIFT)
-                places = pa.array(np.append(bounds, len(sets)).astype(np.int32))
-                lists = pa.ListArray.from_arrays(places, pa.array((sets & _KEY_MASK).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, rows), lists], names=["doc_id", "shingles"])
-                first += rows
-
-    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
-
-
-def _linked(docs: DataFrame, pairs: DataFrame, near: Similarity) -> DataFrame:
-    """Those of the written ``pairs`` (a, b) whose whole sets are near."""
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    lists = materialize(_shingle_lists(with_ids(docs, ids, "left_semi"), near).dropDuplicates(["doc_id"]))
-    of = lambda side: lists.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * shared >= near.percent * union).select("a", "b")
-
-
-def near_duplicate_groups(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document id of the group.
-
-    ``docs`` needs the columns ``doc_id`` (long) and ``text``.
-    """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
-    fields = [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")]
-    fields.append(T.StructField("buckets", T.ArrayType(T.LongType())))
-    sketched = materialize(add_columns(docs, "text", fields, _signature(near)).drop("text"))
-    same_set = ["n_shingles", "set_a", "set_b"]
-    classes = materialize(sketched.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id")))
-
-    first = classes.select(F.col("class_id").alias("doc_id"))
-    members = sketched.join(first, "doc_id", "left_semi").select("doc_id", "n_shingles", F.explode("buckets").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.count("*").alias("in_bucket")).where("in_bucket > 1")
-    members = materialize(members.join(shared, "bucket"))
-    ties = members.groupBy("doc_id").agg(F.sum("in_bucket").alias("ties"))
-    centre = F.max(F.struct("ties", -F.col("doc_id"), "n_shingles")).alias("centre")
-    centres = members.join(ties, "doc_id").groupBy("bucket").agg(centre)
-    of_centre = [(-F.col("centre.col2")).alias("a"), F.col("centre.n_shingles").alias("n_a")]
-    near_in_size = f"100 * least(n_a, n_shingles) >= {near.percent} * greatest(n_a, n_shingles)"
-    pairs = members.join(centres.select("bucket", *of_centre), "bucket").where("a != doc_id").where(near_in_size)
-    links = materialize(_linked(docs, materialize(pairs.select("a", F.col("doc_id").alias("b")).distinct()), near))
+                items = sets & _KEY_MASK
+                lists = pa.ListArray.from_arrays(pa.array(np.append(bounds, len(sets)).astype(np.int32)), pa.array(items.view(np.int64)))
+                place = (sets >> _ROW_SHIFT) * np.uint64(PARITY_BITS) + items % np.uint64(PARITY_BITS)
+                odd = np.bincount(place.astype(np.int64), minlength=rows * PARITY_BITS) % 2 == 1
+                parities = np.packbits(odd).view(np.int64)
+                starts = np.arange(0, len(parities) + 1, PARITY_BITS // 64, dtype=np.int32)
+                columns = [batch.column(0).slice(block.first, rows), lists, pa.ListArray.from_arrays(pa.array(starts), pa.array(parities))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "shingles", "parities"])
+
+    return texts.select("id", "text").mapInArrow(run, "id long, shingles array<long>, parities array<long>")
+
+
+def _compared(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the shingles that only one of the two whole sets has."""
+    of = lambda side: lists.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}"))
+    only = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", only.alias("differing"))
+
+
+def _links(members: DataFrame, lists: DataFrame, near: Similarity) -> DataFrame:
+    """Links (a, b) that connect all members (``bucket``, ``id``, ``n_shingles``) that are near."""
+    # At most (1 - s) / (1 + s) of the shingles of two sets of similarity s are in one of them only.
+    is_near = lambda differing, both: f"{100 + near.percent} * ({differing}) <= {100 - near.percent} * ({both})"
+
+    ties = members.groupBy("bucket").agg(F.count("*").alias("in_bucket")).join(members, "bucket").groupBy("id").agg(F.sum("in_bucket").alias("ties"))
+    centre = F.max(F.struct("ties", -F.col("id"), "n_shingles")).alias("centre")
+    centres = members.join(ties, "id").groupBy("bucket").agg(centre)
+    centres = materialize(centres.select("bucket", (-F.col("centre.col2")).alias("a"), F.col("centre.n_shingles").alias("n_a")))
+    pairs = members.join(centres, "bucket").where("a != id").select("a", F.col("id").alias("b"), "n_a", "n_shingles").distinct()
+    compared = materialize(_compared(pairs, lists).join(pairs, ["a", "b"]))
+    links = materialize(compared.where(is_near("size(differing)", "n_a + n_shingles")).select("a", "b"))
 
     # What is left: buckets whose members still lie in several components.
     groups = connected_components(links)
-    named = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    named = named.select("bucket", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component"))
+    named = members.join(groups, "id", "left").select("bucket", "id", "n_shingles", F.coalesce("component_id", "id").alias("component"))
     sizes = named.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     main = main.where("parts > 1").select("bucket", F.col("main.component").alias("main"))
-    split = materialize(named.join(main, "bucket"))
-    texts = with_ids(docs, materialize(split.select("doc_id").distinct()), "left_semi")
-    bits = add_columns(texts, "text", [T.StructField("bits", T.ArrayType(T.LongType()))], _bit_sketch(near))
-    bits = bits.select("doc_id", "bits").dropDuplicates(["doc_id"])
-    buckets = split.groupBy("doc_id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))  # one a band at most
-    split = materialize(split.join(bits.join(buckets, "doc_id"), "doc_id"))
-    of_a = [F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "bits", "buckets")]
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(BUCKET_PARTS)).alias("part")
-    others = split.where("component != main").select("bucket", part, F.col("n_shingles").alias("n_a"), *of_a)
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BUCKET_PARTS - 1).cast("long")))
+    split = named.join(main.join(centres.select("bucket", "a"), "bucket"), "bucket")
+    split = split.join(compared.select("a", F.col("b").alias("id"), "differing"), ["a", "id"], "left").join(lists.select("id", "parities"), "id")
+    none = F.array().cast("array<long>")  # the centre doesn't differ from itself
+    split = materialize(split.select("bucket", "id", "n_shingles", "component", "main", F.coalesce("differing", none).alias("differing"), "parities"))
+
+    of_a = [F.col(c).alias(f"{c}_a") for c in ("id", "n_shingles", "component", "differing", "parities")]
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(BUCKET_PARTS - 1).cast("long"))).alias("part")
+    others = split.where("component != main").select("bucket", every_part, *of_a)
     # Short tables with much to compare: a fixed number of partitions keeps them from being merged by size.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = lambda df: df.repartition(tasks, "bucket", "part")
-    differing = " + ".join(f"bit_count(bits[{i}] ^ bits_a[{i}])" for i in range(BITS // 64))
+    both = "n_shingles + n_shingles_a"
+    parities = " + ".join(f"bit_count(parities[{i}] ^ parities_a[{i}])" for i in range(PARITY_BITS // 64))
     across = (
         spread(others)
-        .join(spread(split.withColumn("part", every_part)), ["bucket", "part"])
+        .join(spread(split.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(BUCKET_PARTS)))), ["bucket", "part"])
         .where("component != component_a and (component = main or component < component_a)")
-        .where(near_in_size)
-        .where(f"{differing} <= {near.max_differing_bits}")
-        .where("array_intersect(buckets, buckets_a)[0] = bucket")  # once, however many buckets two share
+        .where(is_near(parities, both))
+        .where(is_near("size(differing) + size(differing_a) - 2 * size(array_intersect(differing, differing_a))", both))
     )
-    more = _linked(docs, materialize(across.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct()), near)
-    groups = connected_components(links.union(more))
+    return links.union(across.select(F.col("id_a").alias("a"), F.col("id").alias("b")))
+
+
+def _grouped(docs: DataFrame, near: Similarity) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``n_shingles`` of each document, and the ``first`` document of its group."""
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where("doc_id is not null")
+    fields = [T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")]
+    fields.append(T.StructField("buckets", T.ArrayType(T.LongType())))
+    sketched = materialize(add_columns(docs, "text", fields, _signature(near)).drop("text"))
+    same_set = ["n_shingles", "set_a", "set_b"]
+    classes = sketched.where("n_shingles > 0").groupBy(*same_set).agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    classes = materialize(classes.withColumn("id", F.monotonically_increasing_id()))
+
+    one = classes.select("id", "first.doc_id", "first.text_hash")
+    members = sketched.join(one, ["doc_id", "text_hash"]).select("id", "n_shingles", F.explode("buckets").alias("bucket")).distinct()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("in_bucket")).where("in_bucket > 1").select("bucket")
+    members = materialize(members.join(shared, "bucket"))
+    compared = materialize(one.join(members.select("id").distinct(), "id"))
+    texts = with_ids(docs, compared, "inner", ["doc_id", "text_hash"])
+    lists = materialize(_shingle_lists(texts, near).dropDuplicates(["id"]))
+
+    groups = connected_components(_links(members, lists, near))
+    linked = materialize(classes.join(groups, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
+    first = linked.groupBy("component_id").agg(F.min("first").alias("first"))
+    named = linked.drop("first", "id").join(first, "component_id").drop("component_id")
+    return sketched.select("doc_id", "text_hash", *same_set).distinct().join(named, same_set, "left").select("doc_id", "text_hash", "n_shingles", "first")
+
 
-    named = sketched.select("doc_id", *same_set).distinct().join(classes, same_set, "left")
-    named = named.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
-    return named.select("doc_id", "n_shingles", F.coalesce("component_id", "class_id", "doc_id").alias("component_id"))
+def near_duplicate_groups(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document id of the group.
+
+    ``docs`` needs the columns ``doc_id`` (long) and ``text``.
+    """
+    return _grouped(docs, near).select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest id."""
-    groups = near_duplicate_groups(docs, near)
-    return with_ids(docs, materialize(groups.where("doc_id != component_id").select("doc_id")), "left_anti").select(docs.columns)
+    dropped = _grouped(docs, near).where("first != struct(doc_id, text_hash)").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    keyed = docs.withColumns({"_id": F.col("doc_id"), "_hash": F.xxhash64("text")})
+    return with_ids(keyed, materialize(dropped), "left_anti", ["_id", "_hash"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -87,6 +87,14 @@ def test_one_document_of_each_group_stays(spark):
     assert nd.drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_id_with_different_texts_loses_none(spark):
+    a, c = "a b c d e f g h", "other words than those of the first text"
+    rows = [(1, a), (2, a), (2, c), (3, c), (4, None), (4, ""), (None, a), (5, c), (5, c + " 1"), (6, "its own text"), (6, "its own text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, nd.drop_near_duplicates(docs).collect()), key=str)  # both texts of 5 are near the second of 2
+    assert kept == sorted([(1, a), (2, c), (4, None), (4, ""), (None, a), (6, "its own text"), (6, "its own text")], key=str)
+
+
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(0, 60)] + [(100, 90), (90, 95), (7, 7), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(path, "a long, b long")).collect()))
