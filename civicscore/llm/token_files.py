@@ -13,6 +13,7 @@ Repeated rows are kept, ordered by text; rows with a null document id are left o
 
 from __future__ import annotations
 
+import re
 import sys
 import uuid
 
@@ -31,10 +32,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _open(path: str):
-    """The file system of a path or URI, and the path in it."""
+    """The file system of a path or URI, and the path in it.
+
+    Schemes are those of pyarrow (``file``, ``hdfs``, ``s3``, ``gs``, ``abfs`` ...) and Hadoop's ``s3a`` and ``s3n``.
+    """
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def _mapped(path: str, dtype: str) -> np.ndarray:

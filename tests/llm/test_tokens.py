@@ -24,7 +24,6 @@ def plain_ids(name, texts):
     from tokenizers import Tokenizer
 
     t = Tokenizer.from_file(tokenizer_path(name))
-    t.encode_special_tokens = True
     return [e.ids for e in t.encode_batch([x or "" for x in texts], add_special_tokens=False)]
 
 
@@ -114,3 +113,8 @@ def test_documents_are_cut_only_if_no_sequence_has_room():
         if n < min(2048, lengths[doc] - start):
             assert max(rooms.values()) < lengths[doc] - start
         rooms[sequence] -= n
+
+
+def test_token_files_open_hadoop_paths():
+    system, path = token_files._open("s3a://bucket/shared/part-0?region=eu-west-1")
+    assert (system.type_name, path) == ("s3", "bucket/shared/part-0")
