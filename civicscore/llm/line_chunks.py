@@ -14,11 +14,13 @@ Runs are counted by hash, and those with a repeated hash are compared byte by by
 first (by document id and place) are removed. Single short lines stay, however often they occur,
 unless they are part of a longer passage.
 
-A document is a copy as a whole if no more than a tenth of its text would be left. It keeps its
-text and is left to the removal of duplicate documents. So no document becomes empty.
+A document is a copy as a whole if no more than a tenth of its text would be left, and one earlier
+document holds most of what goes. It keeps its text and is left to the removal of duplicate
+documents, which finds it by that text. A document pieced together from several others is no copy;
+if all of it repeats, its text becomes empty.
 
-A null text stays null, and rows with a null document id keep their text. Rows that repeat a
-document id are one document: what goes from one of them goes from all. All steps are
+A null text stays null, and rows with a null document id keep their text. Rows of equal id and text
+are one document; rows of equal id and different texts are documents of their own. All steps are
 DataFrame operations.
 """
 
@@ -100,8 +102,13 @@ def _runs(lines: Column) -> Column:
     return F.filter(every, lambda r: r.isNotNull())
 
 
+def _with_doc(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ``_doc``, which tells documents apart even if ids repeat."""
+    return docs.withColumn("_doc", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash"))))
+
+
 def _passages(docs: DataFrame) -> DataFrame:
-    """The runs of lines to compare: ``doc_id``, places of the ``first`` and ``last`` line, ``hash``, ``passage``."""
+    """The runs of lines to compare: ``_doc``, places of the ``first`` and ``last`` line, ``hash``, ``passage``."""
 
     def passages(lines: Column) -> Column:
         def passage(run: Column) -> Column:
@@ -111,36 +118,41 @@ def _passages(docs: DataFrame) -> DataFrame:
 
         return F.transform(_runs(lines), passage)
 
-    each = docs.where("doc_id is not null and text is not null").select("doc_id", F.inline(_bound(_lines(F.col("text")), passages)))
-    return each.select("doc_id", "first", "last", F.xxhash64("passage").alias("hash"), "passage")
+    each = docs.where("_doc is not null and text is not null").select("_doc", F.inline(_bound(_lines(F.col("text")), passages)))
+    return each.select("_doc", "first", "last", F.xxhash64("passage").alias("hash"), "passage")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Where a passage repeats an earlier one: ``doc_id`` and the places of its ``first`` and ``last`` line."""
-    hashes = materialize(_passages(docs).select("doc_id", "hash"))
+    """Where a passage repeats an earlier one: ``_doc``, the places of its ``first`` and ``last`` line, and the ``source``."""
+    docs = _with_doc(docs)
+    hashes = materialize(_passages(docs).select("_doc", "hash"))
     repeated = materialize(hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
     # Only documents that hold a repeated hash are read for the passages themselves.
-    holders = materialize(with_ids(hashes, repeated, "left_semi", "hash").select("doc_id").distinct())
-    found = materialize(with_ids(_passages(with_ids(docs, holders, "left_semi")), repeated, "left_semi", "hash"))
-    origin = F.min(F.struct("doc_id", "first", "last")).alias("origin")
+    holders = materialize(with_ids(hashes, repeated, "left_semi", "hash").select("_doc").distinct())
+    found = materialize(with_ids(_passages(with_ids(docs, holders, "left_semi", "_doc")), repeated, "left_semi", "hash"))
+    origin = F.min(F.struct("_doc", "first", "last")).alias("origin")
     origins = found.groupBy("hash", "passage").agg(origin, F.count("*").alias("n")).where("n > 1")
     # A run that overlaps its own first place, as in a line repeated many times, is part of that place.
-    apart = (F.col("doc_id") != F.col("origin.doc_id")) | (F.col("first") > F.col("origin.last"))
-    return found.join(origins, ["hash", "passage"]).where(apart).select("doc_id", "first", "last")
+    apart = (F.col("_doc") != F.col("origin._doc")) | (F.col("first") > F.col("origin.last"))
+    return found.join(origins, ["hash", "passage"]).where(apart).select("_doc", "first", "last", F.col("origin._doc").alias("source"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any other columns) with repeated passages taken out of the texts."""
-    lines = repeated_passages(docs).select("doc_id", F.explode(F.sequence("first", "last")).alias("at"))
-    removed = materialize(lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("_removed")))
-    both = with_ids(docs, removed, "left")
+    lines = repeated_passages(docs).select("_doc", "source", F.explode(F.sequence("first", "last")).alias("at"))
+    by_source = lines.groupBy("_doc", "source").agg(F.collect_set("at").alias("lines"))
+    every = F.sort_array(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("_removed")
+    removed = materialize(by_source.groupBy("_doc").agg(every, F.max(F.size("lines")).alias("_from_one")))
+    n_values = removed.agg(F.sum(F.size("_removed") + 4)).first()[0] or 0
+    both = with_ids(_with_doc(docs), removed, "left", "_doc", n_values)
 
     def rest(lines: Column) -> Column:
         # What stands before each removed line and after the last one.
         before = lambda at, k: F.slice(lines, F.coalesce(F.get("_removed", k - 1), F.lit(-1)) + 2, at - F.coalesce(F.get("_removed", k - 1), F.lit(-1)) - 1)
         return F.array_join(F.flatten(F.transform(F.concat("_removed", F.array(F.size(lines))), before)), "\n")
 
-    is_copy = lambda kept: F.length(F.btrim(kept, F.lit(" \t\r\n"))) <= (1 - COPY_SHARE) * F.length("text")
+    little_left = lambda kept: F.length(F.btrim(kept, F.lit(" \t\r\n"))) <= (1 - COPY_SHARE) * F.length("text")
+    is_copy = lambda kept: little_left(kept) & (2 * F.col("_from_one") > F.size("_removed"))
     kept = _bound(_bound(F.split("text", "\n", -1), rest), lambda kept: F.when(is_copy(kept), F.col("text")).otherwise(kept))
     cleaned = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept)
     return both.select(*[cleaned.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])

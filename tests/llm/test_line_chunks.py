@@ -66,6 +66,22 @@ def test_odd_rows_and_copies_are_left(spark):
     assert remove_repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_one_id_with_different_texts_keeps_unique_lines(spark):
+    rng = random.Random(4)
+    shared, own = made_up(rng, 12), ["\n".join(made_up(rng, 30)) for _ in range(3)]
+    texts = [(1, "\n".join([*shared, own[0]])), (2, "\n".join([*shared, own[1]])), (2, own[2])]
+    got = remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == sorted([texts[0], (2, own[1]), (2, own[2])])
+
+
+def test_a_document_pieced_together_from_others_is_no_copy(spark):
+    rng = random.Random(6)
+    texts = [made_up(rng, 40) for _ in range(10)]
+    pieced = [line for t in texts for line in t[:5]]
+    got = remove_repeated_passages(documents(spark, ["\n".join(t) for t in [*texts, pieced, texts[3]]])).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["\n".join(t) for t in [*texts, [], texts[3]]]
+
+
 def test_given_documents_only_lose_repeated_lines(spark, sf0001):
     before = {r.doc_id: r.text for r in spark.read.parquet(sf0001 + "/documents.parquet").collect()}
     after = {r.doc_id: r.text for r in documents_without_repeats(spark, sf0001).collect()}
