@@ -25,8 +25,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without passages that an earlier document holds."""
-    return remove_repeated_passages(docs)
+    """Documents without passages that an earlier document holds; those with nothing left go."""
+    return remove_repeated_passages(docs).where(r"text rlike '\\S'")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
