@@ -1,6 +1,7 @@
 """Greedy string tiling against a direct search, and planted benchmark items."""
 
 import random
+import time
 
 import numpy as np
 
@@ -52,6 +53,24 @@ def test_reordered_items_are_found_and_others_not(spark):
     assert find_contamination(docs.limit(0), benchmark).collect() == find_contamination(docs, benchmark.limit(0)).collect() == []
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "".join(chr(0x4E00 + 37 * i % 5000) for i in range(200))
+    items = [(0, chinese), (1, "Three word item"), (2, "two words"), (3, "ภาษาไทยไม่มีช่องว่าง")]
+    texts = [chinese[50:], "Before " + chinese + "。After", "a three-word item", "three word", "item three word two words", "x ภาษาไทยไม่มีช่องว่าง y", chinese[::-1]]
+    found = find_contamination(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 0), (2, 1), (5, 3)]
+
+
+def test_tiling_a_very_long_text_takes_little_time():
+    rng = np.random.default_rng(3)
+    item = rng.integers(0, 2**60, 2000, dtype=np.uint64)
+    text = rng.integers(0, 2**60, 500_000, dtype=np.uint64)
+    text[1000:1900], text[400_000:401_000] = item[1100:], item[:1000]
+    start = time.process_time()
+    assert sorted(tile(item, text, 5)) == [(0, 400_000, 1000), (1100, 1000, 900)]
+    assert time.process_time() - start < 5
+
+
 def test_given_documents_that_quote_an_item(spark, sf0001):
     items = {r.item_id: r.text for r in spark.read.parquet(sf0001 + "/benchmark.parquet").collect()}
     docs = {r.doc_id: r.text for r in spark.read.parquet(sf0001 + "/documents.parquet").collect()}
