@@ -36,7 +36,6 @@ from civicscore.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_DOCUMENTS = 20_000
-MAX_EVIDENCE = 5_000
 BEGINNINGS = (5, 6, 7)  # bytes
 
 
@@ -209,7 +208,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS)
     counts = sample.mapInArrow(keys, "key long, clean long, toxic long").groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds = F.log((F.col("toxic") + 0.1) / n[1]) - F.log((F.col("clean") + 0.1) / max(1, n.get(0, 0)))
     strong = counts.withColumn("odds", odds).where(f"odds > 1.5 and toxic >= {max(3, n[1] // 200)}")
-    rows = strong.orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "key").limit(MAX_EVIDENCE).collect()
+    rows = strong.collect()  # words that recur in the bounded sample
     if not rows:
         return None
     key = np.array([r.key for r in rows], np.int64).view(np.uint64)
