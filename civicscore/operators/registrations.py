@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicscore.operators.change_scan import change_states
+from civicscore.operators.versions import registration_versions
 
 CHANGE_COLUMNS = ("party", "dob", "reg_date", "county_code", "precinct", "status", "res_address")
 NEW, UPDATE, REMOVE = "NEW", "UPDATE", "REMOVE"
@@ -128,57 +128,28 @@ def new_registrations_by_month(changes: DataFrame) -> DataFrame:
 def registration_history_scd2(
     voters: DataFrame, changes: DataFrame, change_columns=CHANGE_COLUMNS, partitions: int | None = None
 ) -> DataFrame:
-    """Dated versions of each voter's registration, one row per version and row.
-
-    Version 0 is the voter's distinct file rows, with ``valid_from`` null. Every change
-    of the voter (replays counted once) opens a version holding the voter's rows as
-    they stand after it, under the same rules as :func:`apply_registration_changes`.
-    When the voter then has no row (removed, or never created), the version is a
-    single row with ``is_removed`` true and null attributes. ``valid_to`` is the
-    ``changed_at`` of the voter's next change, null for the current version, which
-    ``is_current`` marks.
-
-    The state after each change comes from :func:`change_states`, a range-partitioned
-    scan, so a voter with a very large number of changes is spread over many tasks.
+    """Dated versions of each registration: the columns of ``voters``, ``valid_from``, ``valid_to``, ``is_current``.
+
+    Every distinct file row begins a line of versions with ``valid_from`` null. Changes apply under the
+    same rules as in :func:`apply_registration_changes`. A version ends when a change alters the row or
+    removes it; there is none while the voter has no row, none without a difference, and none of
+    zero length: of changes at the same instant only the outcome counts.
     """
-    states = change_states(changes, change_columns, partitions)
-    base = voters.distinct()
-    types = dict(voters.dtypes)
-    in_file = base.select("voter_id").distinct().withColumn("__in_file", F.lit(True))
-    states = states.join(in_file, "voter_id", "left")
-    first_change = changes.groupBy("voter_id").agg(F.min("changed_at").alias("valid_to"))
-
-    initial = base.join(first_change, "voter_id", "left").select(
-        *[base[c] for c in base.columns],
-        F.lit(None).cast(changes.schema["changed_at"].dataType).alias("valid_from"),
-        F.col("valid_to"),
-        F.lit(None).cast("bigint").alias("change_id"),
-        F.lit(False).alias("is_removed"),
-    )
-    keeps_file_rows = (F.col("n_removes") == 0) & F.col("__in_file").isNotNull()
-    file_versions = base.join(states.where(keeps_file_rows), "voter_id").select(
-        *[
-            F.coalesce(F.col("all_" + c), base[c]).alias(c) if c in change_columns else base[c]
-            for c in base.columns
-        ],
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        "change_id",
-        F.lit(False).alias("is_removed"),
-    )
-    other_versions = states.where(~keeps_file_rows).select(
-        *[
-            F.col("voter_id")
-            if c == "voter_id"
-            else F.when(F.col("has_new"), F.col("new_" + c)).cast(types[c]).alias(c)
-            if c in change_columns
-            else F.lit(None).cast(types[c]).alias(c)
-            for c in base.columns
-        ],
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        "change_id",
-        (~F.col("has_new")).alias("is_removed"),
-    )
-    versions = initial.unionByName(file_versions).unionByName(other_versions).distinct()
-    return versions.withColumn("is_current", F.col("valid_to").isNull())
+    base = voters.distinct().withColumn("line", F.xxhash64(*voters.columns))
+    columns = [c for c in change_columns if c in voters.columns]
+    main = base.groupBy("voter_id").agg(F.min("line").alias("main"))
+    lines = base.select("voter_id", "line").join(main, "voter_id")
+    no_line = F.lit(0).cast("bigint")
+    later = changes.dropDuplicates(["change_id"]).join(lines, "voter_id", "left")
+    later = later.select("voter_id", F.coalesce("line", no_line).alias("line"), F.col("line").isNotNull().alias("has_row"), "changed_at", "change_id", "change_type", *columns)
+    none = lambda c: F.lit(None).cast(changes.schema[c].dataType).alias(c)
+    first = base.select("voter_id", "line", F.lit(True).alias("has_row"), none("changed_at"), none("change_id"), F.lit(NEW).alias("change_type"), *columns)
+    versions = registration_versions(first.unionByName(later), columns, partitions)
+
+    # The voter's rows end together; a row created after that belongs to one line only.
+    versions = versions.join(main, "voter_id", "left").where("n_removes = 0 or main is null or line = main")
+    fixed = [c for c in voters.columns if c not in columns and c != "voter_id"]
+    rest = base.select("voter_id", "line", *[F.col(c).alias("__" + c) for c in fixed])
+    versions = versions.join(rest, ["voter_id", "line"], "left")
+    value = lambda c: F.when(F.col("n_removes") == 0, F.col("__" + c)).alias(c) if c in fixed else F.col(c).cast(voters.schema[c].dataType).alias(c)
+    return versions.select(*[value(c) for c in voters.columns], "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicscore.operators import impute, model, quality, reports
+from civicscore.operators import evaluation, impute, model, quality, reports
 from civicscore.operators.history import is_unusable_registration, with_cleaned_votes
 from civicscore.operators.prepare import with_year_of_birth
+from civicscore.operators.scoring import with_weighted_votes
 from civicscore.plans.common import (
     TURNOUT_LABELS,
     distinct_kept,
@@ -176,3 +177,23 @@ def turnout_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     left_out = labeled.where(F.col("smoothed_turnout").isNull()).count()
     curves = reports.score_auc(labeled.where(F.col("smoothed_turnout").isNotNull()), scores)
     return curves.withColumn("left_out", F.lit(left_out).cast("bigint"))
+
+
+def backtest_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well scores built only from earlier elections tell voters from non-voters, for each election."""
+    cleaned, spec = _cleaned_k(spark, source_dir, checkpoint=True)
+    return evaluation.backtest_scores(with_weighted_votes(cleaned, spec), spec)
+
+
+def forecast_precinct_turnout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected number of voters per precinct, from scores calibrated on observed turnout."""
+    spec = voter_spec(spark, source_dir)
+    scored = score_distinct(voter_file(spark, source_dir), spec, keep_min=("precinct",)).select("voter_id", "precinct", NORMALIZED_TURNOUT)
+    scored = evaluation.with_vote_probability(materialize(scored), read_table(spark, source_dir, TURNOUT_LABELS))
+    return scored.groupBy("precinct").agg(F.count("*").alias("voters"), F.sum("p_vote").alias("expected_votes"))
+
+
+def elections_to_first_vote(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many elections pass before new registrants first vote, per registration year."""
+    cleaned, spec = _cleaned_k(spark, source_dir)
+    return evaluation.elections_to_first_vote(cleaned, spec)

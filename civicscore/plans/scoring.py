@@ -262,7 +262,7 @@ def score_by_registration_year(spark: SparkSession, source_dir: str) -> DataFram
 def score_from_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score a delimited export kept as one row per text line, repeated rows counted once."""
     spec = voter_spec(spark, source_dir)
-    records = export_records(read_table(spark, source_dir, VOTER_EXPORT))
+    records = export_records(read_table(spark, source_dir, VOTER_EXPORT), spec.scoring_columns)
     return score_distinct(records, spec).select(*short_score_columns(spec))
 
 

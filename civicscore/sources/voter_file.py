@@ -45,22 +45,29 @@ def read_voter_file(
     return df
 
 
-def export_records(lines: DataFrame) -> DataFrame:
+def export_records(lines: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The records of delimited files given as lines (``file_name``, ``line_no``, ``line``), all as text.
 
     The first line of each file names its fields. Files are read by their distinct headers,
-    so files may order their fields differently.
+    so files may order their fields differently. With ``columns``, only these are taken: files may
+    differ in any others, and one that lacks a named column fails the job.
     """
     headers = lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
     kinds = [r["header"] for r in headers.select("header").distinct().collect()]
     options = {"mode": "FAILFAST", "quote": '"', "escape": '"', "nullValue": "\u0001"}
     records = None
     for header in kinds:
-        schema = ", ".join(f"{_q(name)} string" for name in next(csv.reader([header])))
+        names = next(csv.reader([header]))
+        missing = [c for c in columns or () if c not in names]
+        if missing:
+            file = headers.where(F.col("header") == header).first()["file_name"]
+            raise KeyError(f"{file} lacks required column(s): {', '.join(missing)}")
+        schema = ", ".join(f"{_q(name)} string" for name in names)
         own = lines.where("line_no > 1")
         if len(kinds) > 1:
             own = own.join(headers.where(F.col("header") == header), "file_name", "left_semi")
-        part = own.select(F.from_csv("line", schema, options).alias("r")).select("r.*")
+        part = own.select(F.from_csv("line", schema, options).alias("r"))
+        part = part.select(*[F.col(f"r.{_q(c)}") for c in columns or names])
         records = part if records is None else records.unionByName(part)
     if records is None:
         raise ValueError("the export has no header line")

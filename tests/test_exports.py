@@ -4,6 +4,8 @@ import csv
 import re
 from collections import defaultdict
 
+import pytest
+
 from civicscore.plans import scoring
 from civicscore.plans.common import score_distinct, short_score_columns, voter_spec
 from civicscore.sources.voter_file import export_records
@@ -48,3 +50,15 @@ def test_scores_within_registration_years(spark, sf0001):
     for rows in years.values():
         top = max(r.weighted_turnout for r in rows)
         assert all(r.normalized_turnout == (r.weighted_turnout / top if top else None) for r in rows)
+
+
+def test_files_may_differ_in_columns_that_are_not_needed(spark):
+    # Made-up lines of two files.
+    files = {"a": ["id,extra,party", '1,"x,y",DEM'], "b": ["party,id", "REP,2", ',""']}
+    lines = [(f, i + 1, line) for f, text in files.items() for i, line in enumerate(text)]
+    frame = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    got = export_records(frame, ("id", "party"))
+    assert got.columns == ["id", "party"]
+    assert sorted(map(tuple, got.collect())) == [("", None), ("1", "DEM"), ("2", "REP")]
+    with pytest.raises(KeyError, match="b lacks .*: extra"):
+        export_records(frame, ("id", "extra"))

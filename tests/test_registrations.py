@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 
@@ -58,6 +59,8 @@ CHANGES = [
     (901, 9, "REMOVE", t(2), None, None, None, None, None, None, None),
     (902, 9, "NEW", t(3), "UNA", None, None, None, None, None, None),
     (903, 9, "REMOVE", t(4), None, None, None, None, None, None, None),
+    (1001, 10, "REMOVE", t(7), None, None, None, None, None, None, None),
+    (1002, 10, "NEW", t(7), "REP", "1/10/1950", "1/10/1990", "010", None, "ACTIVE", "10 Elm St"),  # anew at once
     (101, 1, "UPDATE", t(2), "REP", None, None, None, None, None, None),  # replayed copy
 ]
 CHANGE_FIELDS = ["change_id", "voter_id", "change_type", "changed_at", "party", "dob", "reg_date",
@@ -121,45 +124,40 @@ def test_party_switchers(spark):
 def test_history_ends_in_the_current_table(spark):
     voters, changes = _frames(spark)
     versions = registration_history_scd2(voters, changes)
-    current = versions.where("is_current AND NOT is_removed").select(*VOTER_COLUMNS).distinct()
+    current = versions.where("is_current").select(*VOTER_COLUMNS).distinct()
     want = sequential_fold(VOTERS, CHANGES, VOTER_COLUMNS)
     assert {tuple(r) for r in current.collect()} == want
-    # Each voter's versions follow one another: a version ends where the next one starts.
-    rows = versions.select("voter_id", "valid_from", "valid_to").distinct().collect()
-    by_voter: dict = {}
-    for r in rows:
-        by_voter.setdefault(r["voter_id"], []).append((r["valid_from"], r["valid_to"]))
-    for vs in by_voter.values():
-        vs.sort(key=lambda v: (v[0] is not None, v[0]))
-        for (_, end), (start, _) in zip(vs, vs[1:]):
-            assert end == start
-        assert vs[-1][1] is None
 
 
 def sequential_versions(voters, changes, voter_columns):
-    """Brute force: the voter's rows after each of its changes, as a set per (voter, change)."""
-    out = {}
-    seen = {}
+    """Brute force: each file row followed through its voter's changes, one instant after the other."""
+    out = []
+    by_voter = {row[0]: {} for row in voters}
     for c in changes:
-        seen[c[0]] = dict(zip(CHANGE_FIELDS, c))
-    ordered = sorted(seen.values(), key=lambda c: (c["changed_at"], c["change_id"]))
-    by_voter: dict = {}
-    for c in ordered:
-        by_voter.setdefault(c["voter_id"], []).append(c)
-    for vid, cs in by_voter.items():
-        rows = [dict(zip(voter_columns, r)) for r in set(voters) if r[0] == vid]
-        for c in cs:
-            values = {k: c[k] for k in CHANGE_COLUMNS if k in voter_columns and c[k] is not None}
-            if c["change_type"] == "REMOVE":
-                rows = []
-            elif rows:
-                for r in rows:
-                    r.update(values)
-            elif c["change_type"] == "NEW":
-                new = {k: None for k in voter_columns}
-                new.update(values, voter_id=vid)
-                rows = [new]
-            out[(vid, c["change_id"])] = {tuple(r[k] for k in voter_columns) for r in rows}
+        by_voter.setdefault(c[1], {})[c[0]] = dict(zip(CHANGE_FIELDS, c))
+    for vid, seen in by_voter.items():
+        lines = sorted({row for row in voters if row[0] == vid}, key=str) or [None]
+        created = set()
+        for line in lines:
+            row, start, from_file = line and dict(zip(voter_columns, line)), None, True
+            in_time = sorted(seen.values(), key=lambda c: (c["changed_at"], c["change_id"]))
+            for at, group in itertools.groupby(in_time, key=lambda c: c["changed_at"]):
+                old, was_from_file = row and tuple(row.values()), from_file
+                for c in group:
+                    values = {k: c[k] for k in CHANGE_COLUMNS if k in voter_columns and c[k] is not None}
+                    if c["change_type"] == "REMOVE":
+                        row, from_file = None, False
+                    elif row:
+                        row = row | values
+                    elif c["change_type"] == "NEW":
+                        row = dict.fromkeys(voter_columns) | values | {"voter_id": vid}
+                if old != (row and tuple(row.values())):
+                    if old:
+                        (out.append if was_from_file else created.add)((*old, start, at))
+                    start = at
+            if row:
+                (out.append if from_file else created.add)((*row.values(), start, None))
+        out += created
     return out
 
 
@@ -176,37 +174,16 @@ def _hot_changes():
     return CHANGES + hot
 
 
-@pytest.mark.parametrize("batch_rows", [10_000, 16])
-def test_history_versions_match_brute_force(spark, batch_rows):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+@pytest.mark.parametrize("slices", [1, 7, 40])
+def test_history_versions_match_brute_force(spark, slices):
     changes_rows = _hot_changes()
-    voters = spark.createDataFrame(
-        VOTERS, "voter_id bigint, county_code string, party string, dob string, reg_date string, "
-        "status string, res_address string, last_name string, g2022 string",
-    )
+    voters, _ = _frames(spark)
     changes = spark.createDataFrame(changes_rows, CHANGE_SCHEMA).repartition(5)
-    versions = registration_history_scd2(voters, changes, partitions=7).collect()
-    got: dict = {}
-    for r in versions:
-        if r["change_id"] is None:
-            continue
-        row = tuple(r[k] for k in VOTER_COLUMNS)
-        entry = got.setdefault((r["voter_id"], r["change_id"]), set())
-        if not r["is_removed"]:
-            entry.add(row)
-    want = sequential_versions(VOTERS, changes_rows, VOTER_COLUMNS)
-    assert got == want
-    ends = {(r["voter_id"], r["change_id"]): r["valid_to"] for r in versions if r["change_id"] is not None}
-    by_voter: dict = {}
-    for (vid, cid), end in ends.items():
-        by_voter.setdefault(vid, []).append((cid, end))
-    seen = {c[0]: c for c in changes_rows}
-    for vid, items in by_voter.items():
-        order = sorted(items, key=lambda x: (seen[x[0]][3], x[0]))
-        for (cid, end), (ncid, _) in zip(order, order[1:]):
-            assert end == seen[ncid][3]
-        assert order[-1][1] is None
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    versions = registration_history_scd2(voters, changes, partitions=slices).collect()
+    assert all(r.valid_from is None or r.valid_to is None or r.valid_from < r.valid_to for r in versions)
+    assert all(r.is_current == (r.valid_to is None) for r in versions)
+    got = [tuple(r[k] for k in [*VOTER_COLUMNS, "valid_from", "valid_to"]) for r in versions]
+    assert sorted(got, key=str) == sorted(sequential_versions(VOTERS, changes_rows, VOTER_COLUMNS), key=str)
 
 
 def test_history_current_rows_equal_the_merge_on_the_tables(spark, sf001):
@@ -214,6 +191,6 @@ def test_history_current_rows_equal_the_merge_on_the_tables(spark, sf001):
 
     versions = jobs.registration_history_scd2(spark, sf001)
     voters = spark.read.parquet(f"{sf001}/voter_file.parquet")
-    current = versions.where("is_current AND NOT is_removed").select(*voters.columns).distinct()
+    current = versions.where("is_current").select(*voters.columns).distinct()
     merged = jobs.current_registrations(spark, sf001)
     assert current.exceptAll(merged).count() == 0 and merged.exceptAll(current).count() == 0
