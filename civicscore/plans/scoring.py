@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicscore.functions.dates import parse_text_date
-from civicscore.operators import history, prepare, reports, scoring
+from civicscore.operators import deliveries, history, prepare, reports, scoring
 from civicscore.operators.impute import impute_recent_registrants as impute_scores
 from civicscore.plans.common import (
     VOTER_EXPORT,
@@ -281,3 +281,17 @@ def score_and_impute(spark: SparkSession, source_dir: str, output_dir: str | Non
         scored = score_distinct(voter_file(spark, source_dir), spec, scratch=scratch)
         imputed = impute_scores(scored, spec).select(*short_score_columns(spec), "n_eligible", "imputed_turnout")
         return write_table(imputed, output_dir or job_path(spark, "score_and_impute", source_dir, "scored"))
+
+
+def compare_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Voters that the voter roll adds, drops or changes against the voter file."""
+    spec = voter_spec(spark, source_dir)
+    return deliveries.compare_deliveries(voter_file(spark, source_dir), read_table(spark, source_dir, VOTER_ROLL), spec)
+
+
+def election_weight_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each election's weight in the voter roll with a 95% interval, from redrawn precincts."""
+    spec = voter_spec(spark, source_dir)
+    _checked_roll(spark, source_dir, spec)
+    roll = select_voter_columns(read_table(spark, source_dir, VOTER_ROLL), spec, keep=("precinct",))
+    return deliveries.election_weight_intervals(history.with_cleaned_votes(prepare.filter_parties(roll, spec), spec), spec)
