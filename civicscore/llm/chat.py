@@ -30,8 +30,8 @@ class Budget(NamedTuple):
 
     window: int = 2048
     history: int = 512
-    #: Texts are measured by length; vocabularies hold about this many characters a token.
-    chars_per_token: int = 4
+    #: Characters a token, where texts come without a token count. Low, so that windows keep to the budget.
+    chars_per_token: int = 2
 
 
 def escaped(text: Column) -> Column:
@@ -44,14 +44,16 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def _turns(conversations: DataFrame, budget: Budget) -> DataFrame:
+def _turns(conversations: DataFrame, budget: Budget, tokens_col: str | None) -> DataFrame:
     """Each turn with its formatted head and text, its window and the tokens before and up to it."""
     text = lambda c: F.coalesce(F.col(c), F.lit(""))
-    rows = conversations.select("conv_id", "turn", text("role").alias("role"), text("text").alias("text"))
+    counted = F.lit(None).cast("long") if tokens_col is None else F.col(f"`{tokens_col}`").cast("long")
+    rows = conversations.select("conv_id", "turn", text("role").alias("role"), text("text").alias("text"), counted.alias("counted"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = rows.withColumn("i", F.row_number().over(in_order))
     rows = rows.withColumn("head", F.concat(F.lit(START), escaped("role"), F.lit("\n"))).withColumn("body", escaped("text"))
-    rows = rows.withColumn("tokens", F.ceil((F.length("head") + F.length("body") + len(END)) / budget.chars_per_token))
+    by_length = lambda n: F.ceil(n / budget.chars_per_token)
+    rows = rows.withColumn("tokens", by_length(F.length("head") + len(END)) + F.coalesce("counted", by_length(F.length("body"))))
     rows = rows.withColumn("is_system", (F.col("i") == 1) & (F.col("role") == "system"))
     system = F.max(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).over(Window.partitionBy("conv_id"))
     upto = F.sum(F.when(F.col("is_system"), 0).otherwise(F.col("tokens"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -63,14 +65,15 @@ def _turns(conversations: DataFrame, budget: Budget) -> DataFrame:
     return rows.withColumn("window", F.when(F.col("is_system"), F.lit(None)).otherwise(window)).withColumn("before", F.col("upto") - F.col("tokens"))
 
 
-def format_chats(conversations: DataFrame, budget: Budget = Budget()) -> DataFrame:
+def format_chats(conversations: DataFrame, budget: Budget = Budget(), tokens_col: str | None = None) -> DataFrame:
     """One row per window: ``conv_id``, ``window``, ``text``, ``n_repeated``, ``loss``.
 
-    ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``window`` orders the
+    ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. The column ``tokens_col`` holds
+    each text's number of tokens; without it, or where it is null, length decides. ``window`` orders the
     windows of a conversation. The first ``n_repeated`` turns of ``text`` are repeated ones, and
     ``loss`` lists start (from 0) and length of each part under the loss mask.
     """
-    turns = _turns(conversations, budget)
+    turns = _turns(conversations, budget, tokens_col)
     cells = ["i", "role", "head", "body"]
     first_window = F.min("window").over(Window.partitionBy("conv_id"))
     turns = turns.withColumn("window", F.coalesce("window", first_window, F.lit(0)))  # the system turn opens the first

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from civicscore.llm.chat import END, START, Budget, chat_digests, escaped, format_chats, read_chats, unescaped
+from civicscore.llm.tokens import tokenizer_path
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -40,7 +41,7 @@ def test_round_trip(spark, budget):
 
 
 def test_windows_keep_to_the_budget_and_repeat_history(spark):
-    budget = Budget(200, 60)
+    budget = Budget(200, 60, chars_per_token=4)
     rows = [r for r in made_up_chats() if r[0] == 0]
     windows = sorted(format_chats(spark.createDataFrame(rows, SCHEMA), budget).collect(), key=lambda r: r.window)
     assert len(windows) > 10
@@ -54,6 +55,21 @@ def test_windows_keep_to_the_budget_and_repeat_history(spark):
     assert any(w.n_repeated > 2 for w in windows)
 
 
+@pytest.mark.parametrize("counted", [True, False])
+def test_windows_keep_to_the_budget_in_real_tokens(spark, sf001, counted):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    n_tokens = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    budget = Budget()
+    rows = spark.read.parquet(sf001 + "/conversations.parquet").select("conv_id", "turn", "role", "text").collect()
+    df = spark.createDataFrame([(*r, n_tokens(r.text or "")) for r in rows], SCHEMA + ", n long")
+    windows = format_chats(df, budget, "n" if counted else None).collect()
+    several = [w for w in windows if w.text.count(START) - w.n_repeated > 1]
+    assert len(several) > 20
+    assert all(n_tokens(w.text) <= budget.window for w in several)
+
+
 def test_given_conversations(spark, sf0001):
     df = spark.read.parquet(sf0001 + "/conversations.parquet").select("conv_id", "turn", "role", "text")
     got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in chat_digests(format_chats(df)).collect()}
