@@ -2,5 +2,6 @@
 
 Each module holds one operator that takes and returns DataFrames: language
 identification, benchmark decontamination, quality rules, toxicity spans, token files,
-sharding, near-duplicate groups, sequence packing, chat windows and repeated line chunks.
+sharding, near-duplicate groups, sequence packing, chat windows, repeated line chunks, source
+divergence, importance resampling and text fingerprints.
 """
