@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicscore.operators.versions import registration_versions
+from civicscore.session import materialize
 
 CHANGE_COLUMNS = ("party", "dob", "reg_date", "county_code", "precinct", "status", "res_address")
 NEW, UPDATE, REMOVE = "NEW", "UPDATE", "REMOVE"
@@ -135,7 +136,7 @@ def registration_history_scd2(
     removes it; there is none while the voter has no row, none without a difference, and none of
     zero length: of changes at the same instant only the outcome counts.
     """
-    base = voters.distinct().withColumn("line", F.xxhash64(*voters.columns))
+    base = materialize(voters.distinct().withColumn("line", F.xxhash64(*voters.columns)))
     columns = [c for c in change_columns if c in voters.columns]
     main = base.groupBy("voter_id").agg(F.min("line").alias("main"))
     lines = base.select("voter_id", "line").join(main, "voter_id")
