@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicscore.functions.dates import date_literal
+from civicscore.functions.votes import is_missing
 from civicscore.sources.voter_file import _q
 from civicscore.spec import VoterSpec
 
@@ -267,3 +268,18 @@ def replace_history_cells(voters: DataFrame, history: DataFrame, spec: VoterSpec
     restored = [F.col(f"__h{i}").alias(c) for i, c in enumerate(spec.election_codes)]
     others = [F.col(_q(c)) for c in voters.columns if c not in spec.election_codes]
     return joined.select(*others, *restored)
+
+
+def fill_history_gaps(voters: DataFrame, history: DataFrame, spec: VoterSpec) -> DataFrame:
+    """Replace only the missing election cells of ``voters`` by the feed-built cells of the same voter.
+
+    ``filled_cells`` counts the cells of a row that got a vote this way. Cells with any code, that for
+    "did not vote" included, stay as they are. ``history`` has one row per voter.
+    """
+    codes = list(spec.election_codes)
+    found = history.select(F.col("voter_id").alias("__voter"), *[F.col(_q(c)).alias(f"__h{i}") for i, c in enumerate(codes)])
+    joined = voters.join(found, F.col(_q(spec.id_col)) == F.col("__voter"), "left")
+    gap = {c: is_missing(F.col(_q(c)), spec.missing_text) for c in codes}
+    cell = {c: F.when(gap[c], F.col(f"__h{i}")).otherwise(F.col(_q(c))).alias(c) for i, c in enumerate(codes)}
+    filled = [F.when(gap[c] & F.col(f"__h{i}").isNotNull(), 1).otherwise(0) for i, c in enumerate(codes)]
+    return joined.select(*[cell.get(c, F.col(_q(c))) for c in voters.columns], sum(filled, F.lit(0)).alias("filled_cells"))

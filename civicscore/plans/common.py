@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicscore.operators.prepare import (
     distinct_voter_rows,
     filter_parties,
+    prepare_voters,
     with_year_of_birth,
 )
 from civicscore.operators.scoring import score_voters
@@ -14,7 +16,7 @@ from civicscore.session import Scratch, materialize
 from civicscore.sources.calendar import load_calendar, read_election_calendar
 from civicscore.sources.tables import read_table, table_path
 from civicscore.sources.voter_file import select_voter_columns
-from civicscore.spec import VoterSpec
+from civicscore.spec import YEAR_OF_BIRTH, VoterSpec
 
 VOTER_FILE = "voter_file"
 CALENDAR = "election_calendar"
@@ -34,6 +36,13 @@ def voter_file(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, VOTER_FILE)
 
 
+def checked_roll(spark: SparkSession, source_dir: str, spec: VoterSpec) -> DataFrame:
+    """The prepared voter roll; fails on an unreadable birth date even if no later step reads it."""
+    prepared = prepare_voters(read_table(spark, source_dir, VOTER_ROLL), spec)
+    prepared.agg(F.max(YEAR_OF_BIRTH)).first()
+    return prepared
+
+
 def distinct_kept(
     voters: DataFrame,
     spec: VoterSpec,

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicscore.operators import feed as ops
+from civicscore.operators import prepare
+from civicscore.operators.impute import impute_recent_registrants
+from civicscore.operators.scoring import score_voters
 from civicscore.plans.common import (
     VOTE_HISTORY,
+    VOTER_ROLL,
     score_distinct,
     short_score_columns,
     voter_file,
@@ -14,6 +18,7 @@ from civicscore.plans.common import (
 )
 from civicscore.session import Scratch, job_path, write_table
 from civicscore.sources.tables import read_table
+from civicscore.sources.voter_file import select_voter_columns
 
 
 def vote_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,3 +94,17 @@ def score_from_history_feed(spark: SparkSession, source_dir: str, output_dir: st
     with Scratch(spark) as scratch:
         scored = score_distinct(rows, spec, scratch=scratch).select(*short_score_columns(spec))
         return write_table(scored, output_dir or job_path(spark, "score_from_history_feed", source_dir, "scored"))
+
+
+def score_with_filled_gaps(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score and impute the voter roll after its missing election cells are taken from the feed; written and returned."""
+    spec = voter_spec(spark, source_dir)
+    roll = select_voter_columns(read_table(spark, source_dir, VOTER_ROLL), spec)
+    history = ops.build_history_from_feed(vote_history(spark, source_dir), spec)
+    with Scratch(spark) as scratch:
+        filled = scratch.table(ops.fill_history_gaps(prepare.filter_parties(roll, spec), history, spec))
+        prepare.prepare_voters(filled, spec)  # fails on an empty or repeated kept set
+        scored = impute_recent_registrants(score_voters(prepare.with_year_of_birth(filled, spec), spec), spec)
+        columns = ["filled_cells", "effective_reg_date", "weighted_turnout", "normalized_turnout", "n_eligible", "imputed_turnout"]
+        out = output_dir or job_path(spark, "score_with_filled_gaps", source_dir, "scored")
+        return write_table(scored.select(spec.id_col, *columns), out)

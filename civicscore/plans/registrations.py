@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civicscore.operators import drift
 from civicscore.operators import registrations as ops
 from civicscore.plans.common import (
     REGISTRATION_CHANGES,
@@ -56,3 +57,9 @@ def score_current_registrations(spark: SparkSession, source_dir: str, output_dir
         scored = score_distinct(current_registrations(spark, source_dir), spec, scratch=scratch)
         scored = scored.select(*short_score_columns(spec))
         return write_table(scored, output_dir or job_path(spark, "score_current_registrations", source_dir, "scored"))
+
+
+def score_drift_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort sizes, maxima and mean scores of the registrations as they stood at each month's end."""
+    spec = voter_spec(spark, source_dir)
+    return drift.score_drift_by_month(voter_file(spark, source_dir), registration_changes(spark, source_dir), spec)

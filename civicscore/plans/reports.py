@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicscore.operators import evaluation, impute, model, quality, reports
+from civicscore.operators import evaluation, impute, model, prepare, quality, reports, smoothing
 from civicscore.operators.history import is_unusable_registration, with_cleaned_votes
 from civicscore.operators.prepare import with_year_of_birth
 from civicscore.operators.scoring import with_weighted_votes
 from civicscore.plans.common import (
     TURNOUT_LABELS,
+    VOTER_ROLL,
+    checked_roll,
     distinct_kept,
     score_distinct,
     voter_file,
@@ -197,3 +199,12 @@ def elections_to_first_vote(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many elections pass before new registrants first vote, per registration year."""
     cleaned, spec = _cleaned_k(spark, source_dir)
     return evaluation.elections_to_first_vote(cleaned, spec)
+
+
+def smooth_precinct_turnout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Past turnout per precinct and election, small precincts drawn toward their county and the election."""
+    spec = voter_spec(spark, source_dir)
+    checked_roll(spark, source_dir, spec)
+    roll = select_voter_columns(read_table(spark, source_dir, VOTER_ROLL), spec, keep=(COUNTY, "precinct"))
+    cleaned = with_cleaned_votes(prepare.filter_parties(roll, spec), spec)
+    return smoothing.smooth_precinct_turnout(materialize(smoothing.precinct_turnout(cleaned, spec)))

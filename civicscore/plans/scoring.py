@@ -19,6 +19,7 @@ from civicscore.operators.impute import impute_recent_registrants as impute_scor
 from civicscore.plans.common import (
     VOTER_EXPORT,
     VOTER_ROLL,
+    checked_roll,
     distinct_kept,
     full_score_columns,
     score_distinct,
@@ -186,19 +187,12 @@ def score_with_saved_weights(spark: SparkSession, source_dir: str, output_dir: s
         weighted = scoring.with_weighted_turnout(scoring.with_weighted_votes(cleaned, spec), spec)
         write_tables({out + "/weights": scoring.election_weights(cleaned, spec), out + "/maxima": scoring.cohort_max(weighted)})
     weights = scoring.saved_weights_row(spark.read.parquet(out + "/weights"), spec)
-    cleaned = history.with_cleaned_votes(_checked_roll(spark, source_dir, spec), spec)
+    cleaned = history.with_cleaned_votes(checked_roll(spark, source_dir, spec), spec)
     weighted = scoring.with_weighted_turnout(scoring.with_weighted_votes(cleaned, spec, weights), spec)
     scored = scoring.with_normalized_turnout(weighted, saved_maxima=spark.read.parquet(out + "/maxima"))
     return scored.select(spec.id_col, EFFECTIVE_REG_DATE, "weighted_turnout", "normalized_turnout")
 
 
-def _checked_roll(spark: SparkSession, source_dir: str, spec: VoterSpec) -> DataFrame:
-    """The prepared voter roll; fails on an unreadable birth date even if no later step reads it."""
-    prepared = prepare.prepare_voters(read_table(spark, source_dir, VOTER_ROLL), spec)
-    prepared.agg(F.max(YEAR_OF_BIRTH)).first()
-    return prepared
-
-
 def flag_suspect_elections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Elections in which none or all of the eligible voters voted, overall or in one county.
 
@@ -206,7 +200,7 @@ def flag_suspect_elections(spark: SparkSession, source_dir: str) -> DataFrame:
     election with no votes at all.
     """
     spec = voter_spec(spark, source_dir)
-    _checked_roll(spark, source_dir, spec)
+    checked_roll(spark, source_dir, spec)
     roll = select_voter_columns(read_table(spark, source_dir, VOTER_ROLL), spec, keep=("county_code",))
     cleaned = history.with_cleaned_votes(prepare.filter_parties(roll, spec), spec)
     suspect = materialize(reports.suspect_elections(cleaned, spec))
@@ -292,6 +286,6 @@ def compare_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 def election_weight_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each election's weight in the voter roll with a 95% interval, from redrawn precincts."""
     spec = voter_spec(spark, source_dir)
-    _checked_roll(spark, source_dir, spec)
+    checked_roll(spark, source_dir, spec)
     roll = select_voter_columns(read_table(spark, source_dir, VOTER_ROLL), spec, keep=("precinct",))
     return deliveries.election_weight_intervals(history.with_cleaned_votes(prepare.filter_parties(roll, spec), spec), spec)
