@@ -3,6 +3,10 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+import xxhash
+from pyspark.sql import functions as F
+
 from civicscore.llm import sharding
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -37,3 +41,28 @@ def test_few_documents_move_when_a_shard_is_added(spark):
     before, after = of(24), of(25)
     moved = Counter(after[i] == 24 for i in before if before[i] != after[i])
     assert moved[True] == 800 and sum(moved.values()) < 0.25 * len(before)
+
+
+@pytest.mark.parametrize("n, shards", [(3000, 7), (5, 9), (1, 1)])
+def test_shards_equal_a_walk_around_the_ring(spark, n, shards):
+    """Documents step from point to point, one by one, until a shard has room."""
+    docs = spark.range(n).withColumnRenamed("id", "doc_id")
+    place = {r.doc_id: r.place for r in docs.select("doc_id", F.xxhash64(F.lit("place"), "doc_id").alias("place")).collect()}
+    cell = lambda i: place[i] % sharding.CELLS
+    points = sorted((xxhash.xxh64_intdigest(f"{s}/{k}") % sharding.CELLS, s) for s in range(shards) for k in range(sharding.POINTS_PER_SHARD))
+    room = [n // shards + (s < n % shards) for s in range(shards)]
+    walking = [(i, next((k for k, (c, _) in enumerate(points) if c >= cell(i)), 0)) for i in sorted(place, key=lambda i: (cell(i), place[i], i))]
+    expected, filled = {}, Counter()
+    while walking:
+        still = []
+        for i, k in walking:
+            shard = points[k][1]
+            if filled[shard] < room[shard]:
+                expected[i] = (shard, filled[shard])
+                filled[shard] += 1
+            else:
+                while filled[points[k][1]] == room[points[k][1]]:
+                    k = (k + 1) % len(points)
+                still.append((i, k))
+        walking = still
+    assert {r.doc_id: (r.shard, r.slot) for r in sharding.assign_shards(docs, shards).collect()} == expected

@@ -103,6 +103,31 @@ def test_costs_are_balanced():
     assert values[-1] / values[0] < 1.3
 
 
+def test_each_piece_goes_to_the_cheapest_sequence_with_room():
+    """The choice of sequence against a search through all of them, one piece at a time."""
+    cost = packing.Cost()
+    for seed in range(20):
+        random = np.random.default_rng(seed)
+        lengths, size = [int(n) for n in random.integers(1, 90, int(random.integers(1, 60)))], 40
+        expected = [(d, s, size) for d, n in enumerate(lengths) for s in range(0, n - size + 1, size)]
+        whole = len(expected)
+        expected = [(*piece, k, 0) for k, piece in enumerate(expected)]
+        left = [(n % size, d, n - n % size) for d, n in enumerate(lengths) if n % size]
+        total = sum(n for n, *_ in left)
+        sequences = [{"room": min(size, total - at), "used": 0, "cost": 0.0} for at in range(0, total, size)]
+        while left:
+            left.sort(key=lambda piece: (-piece[0], *piece[1:]))
+            n, doc, start = left.pop(0)
+            open_ones = [k for k, q in enumerate(sequences) if q["room"] >= n] or [k for k, q in enumerate(sequences) if q["room"]]
+            k = min(open_ones, key=lambda k: (sequences[k]["cost"], k))
+            put = min(n, sequences[k]["room"])
+            expected.append((doc, start, put, whole + k, sequences[k]["used"]))
+            sequences[k] = {"room": sequences[k]["room"] - put, "used": sequences[k]["used"] + put, "cost": sequences[k]["cost"] + cost.of(put)}
+            if put < n:
+                left.append((n - put, doc, start + put))
+        assert packing.assign(lengths, size, cost) == expected
+
+
 def test_documents_are_cut_only_if_no_sequence_has_room():
     lengths = [int(n) for n in np.random.default_rng(4).lognormal(5.5, 1.2, 1600)]
     placed = packing.assign(lengths, 2048, packing.Cost())
