@@ -9,6 +9,8 @@ from civicscore.sources.voter_file import _q
 from civicscore.spec import EFFECTIVE_REG_DATE, NORMALIZED_TURNOUT, WEIGHTED_TURNOUT, YEAR_OF_BIRTH, VoterSpec
 
 QUANTILE_ACCURACY = 10_000
+#: A (county, score) value that at least one in so many scored voters have is common, so at most this many are.
+MAX_COMMON_SCORES = 1_000
 
 
 def _election_counts(df: DataFrame, spec: VoterSpec, group_cols: list) -> DataFrame:
@@ -108,6 +110,7 @@ def score_rank_within_county(
     )
     # The slice ids must not change if a lost task is recomputed: write them once.
     values = materialize(values)
+    n_scored = values.agg(F.sum("__c")).first()[0] or 0
     in_slice = Window.partitionBy("__slice", county_col).orderBy(NORMALIZED_TURNOUT)
     values = values.withColumn(
         "__local", F.coalesce(F.sum("__c").over(in_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -129,10 +132,14 @@ def score_rank_within_county(
     rank = F.when(F.col("__n") == 1, F.lit(0.0)).otherwise(
         smaller.cast("double") / (F.col("__n") - 1).cast("double")
     )
-    values = values.select(county_col, NORMALIZED_TURNOUT, rank.alias("county_percent_rank"))
-    ranked = scored.where(F.col(NORMALIZED_TURNOUT).isNotNull()).join(values, [county_col, NORMALIZED_TURNOUT], "left")
-    unscored = scored.where(F.col(NORMALIZED_TURNOUT).isNull())
-    return ranked.unionByName(unscored.withColumn("county_percent_rank", F.lit(None).cast("double")))
+    values = values.select(county_col, NORMALIZED_TURNOUT, "__c", rank.alias("county_percent_rank"))
+    # Common values are broadcast, so their voters don't meet in one task; only other voters are shuffled.
+    key = [county_col, NORMALIZED_TURNOUT]
+    common = values.where(F.col("__c") * MAX_COMMON_SCORES >= n_scored).drop("__c")
+    found = scored.join(F.broadcast(common), key, "left")
+    is_rare = F.col(NORMALIZED_TURNOUT).isNotNull() & F.col("county_percent_rank").isNull()
+    rare = found.where(is_rare).drop("county_percent_rank").join(values.drop("__c"), key, "left")
+    return found.where(~is_rare).unionByName(rare)
 
 
 def approx_score_quantiles(scored: DataFrame, cohort_col: str = EFFECTIVE_REG_DATE) -> DataFrame:

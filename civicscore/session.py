@@ -52,11 +52,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later passes read the compact columnar copy (with column pruning) instead of
     recomputing the shuffle that produced it, and a lost executor does not force a
-    recomputation. Each call writes a new folder under ``<shared>/civicscore/tmp``.
+    recomputation. Each call writes a new folder under ``<shared>/civicscore/tmp``, which is
+    deleted when the application ends.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "tmp")
     df.write.parquet(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
     return spark.read.parquet(path)
 
 

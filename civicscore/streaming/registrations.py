@@ -1,18 +1,21 @@
 """Keeping the current registration table up to date from the change feed read as a stream.
 
-Tables, all under the job's folder and partitioned by a hash bucket of ``voter_id``:
-
-* ``base``: the voter file as the stream started (written once);
-* ``changes``: every change seen so far, each ``change_id`` once;
-* ``current``: the registrations with all seen changes merged in.
-
-Each micro-batch appends its new changes to ``changes`` (an anti join on the touched
-buckets makes a replayed batch add nothing), then recomputes only the buckets it
-touched from ``base`` and ``changes`` with the batch merge of
-:func:`civicscore.operators.registrations.apply_registration_changes` and replaces
-those partitions of ``current``. The result is a function of the changes seen, not
-of their arrival order, so a late change takes its place by ``(changed_at,
-change_id)`` and a restart (from the stream checkpoint) reaches the same table.
+Tables, all under the job's folder:
+
+* ``base``: the voter file as the stream started (written once), by hash bucket of ``voter_id``;
+* ``changes``: every change seen so far, each ``change_id`` once, by the same buckets;
+* ``current``: the rows of voters as of each micro-batch that changed them.
+
+Each micro-batch appends its new changes to ``changes`` (an anti join on the touched buckets
+makes a replayed batch add nothing). It then merges the changes of the voters it names with
+:func:`civicscore.operators.registrations.apply_registration_changes` and adds their new rows to
+``current`` as a part of its own; the rows of other voters are neither read nor written. Every
+``WHOLE_EVERY`` batches a part holds the whole table, and readers need no part before it.
+
+The result is a function of the changes seen, not of their arrival order, so a late change takes
+its place by ``(changed_at, change_id)``. A restart (from the stream checkpoint) replaces the part
+of a batch that was cut short and reaches the same table. Parts before the last whole one are
+kept; deleting them is up to the owner of the storage.
 """
 
 from __future__ import annotations
@@ -29,7 +32,12 @@ from civicscore.sources.tables import stream_path, table_path
 BUCKET = "voter_bucket"
 DEFAULT_BUCKETS = 64
 # Version of the table and checkpoint layout; a new layout starts from a new folder.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
+PART = "batch"
+WHOLE = "is_whole"
+HAS_ROW = "has_row"
+#: A reader merges at most this many parts.
+WHOLE_EVERY = 100
 
 
 def voter_bucket(buckets: int):
@@ -44,21 +52,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
-    """Write the rows grouped by bucket, replacing each touched bucket's folder.
+def _write_base(voters: DataFrame, path: str, buckets: int) -> None:
+    """Write the voter file by bucket; adaptive execution splits a bucket too large for one task."""
+    voters.withColumn(BUCKET, voter_bucket(buckets)).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
-    The rebalance hint shuffles rows by bucket, so a bucket usually lands in one task
-    and one file, while adaptive execution splits a bucket too large for one task
-    (one voter may hold a large share of the changes) over several tasks and files.
-    The dynamic overwrite replaces the whole folder of a bucket either way.
-    """
-    (
-        df.hint("rebalance", BUCKET)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+
+def _write_part(rows: DataFrame, path: str, part: int, whole: bool) -> None:
+    """Write the rows of one batch; what an earlier attempt at the same batch wrote is replaced."""
+    rows = rows.withColumns({WHOLE: F.lit(whole), PART: F.lit(part).cast("long")})
+    writer = rows.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(WHOLE, PART).parquet(path)
 
 
 def _log_schema(changes_schema) -> T.StructType:
@@ -71,13 +74,13 @@ def _start_tables(spark: SparkSession, voters: DataFrame, changes_schema, out: s
         empty = spark.createDataFrame([], _log_schema(changes_schema))
         empty.write.mode("overwrite").partitionBy(BUCKET).parquet(out + "/changes")
     if not _exists(spark, out + "/base/_SUCCESS"):
-        _write_buckets(voters.withColumn(BUCKET, voter_bucket(buckets)), out + "/base", "overwrite")
-    if not _exists(spark, out + "/current/_SUCCESS"):
-        base = spark.read.parquet(out + "/base")
-        _write_buckets(base.distinct(), out + "/current", "overwrite")
+        _write_base(voters, out + "/base", buckets)
+    if not _exists(spark, f"{out}/current/{WHOLE}=true/{PART}=0"):  # appears only when all its files are written
+        base = spark.read.parquet(out + "/base").drop(BUCKET)
+        _write_part(base.distinct().withColumn(HAS_ROW, F.lit(True)), out + "/current", 0, whole=True)
 
 
-def _upsert_batch(spark: SparkSession, out: str, buckets: int, columns: list[str], changes_schema):
+def _upsert_batch(spark: SparkSession, out: str, buckets: int, changes_schema):
     log_schema = _log_schema(changes_schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -94,15 +97,18 @@ def _upsert_batch(spark: SparkSession, out: str, buckets: int, columns: list[str
                 out + "/changes"
             )
 
-            base = spark.read.parquet(out + "/base").where(in_touched).drop(BUCKET)
-            seen = spark.read.schema(log_schema).parquet(out + "/changes").where(in_touched).drop(BUCKET)
-            merged = apply_registration_changes(base, seen).withColumn(BUCKET, voter_bucket(buckets))
-            # One marker row (null voter_id) per touched bucket, so that a bucket whose
-            # voters were all removed is still replaced by the dynamic overwrite.
-            markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
-                *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in columns], BUCKET
-            )
-            _write_buckets(merged.select(*columns, BUCKET).unionByName(markers), out + "/current", "overwrite")
+            part = batch_id + 1  # the voter file itself is part 0
+            whole = part % WHOLE_EVERY == 0
+            voters = batch.select("voter_id").distinct()
+            base = spark.read.parquet(out + "/base")
+            seen = spark.read.schema(log_schema).parquet(out + "/changes")
+            if not whole:
+                base, seen = (t.where(in_touched).join(voters, "voter_id", "left_semi") for t in (base, seen))
+            merged = apply_registration_changes(base.drop(BUCKET), seen.drop(BUCKET)).withColumn(HAS_ROW, F.lit(True))
+            if not whole:
+                # A voter without any row left gets one that says so.
+                merged = voters.join(merged, "voter_id", "left")
+            _write_part(merged, out + "/current", part, whole)
         finally:
             batch.unpersist()
 
@@ -114,7 +120,7 @@ def stream_registration_upserts(
 ) -> DataFrame:
     """Run the change-feed stream until it has caught up; return the current registration table.
 
-    A micro-batch rewrites the buckets of the voters it touches, so larger batches cost less.
+    A micro-batch reads the buckets of the voters it names and writes the rows of these voters.
     """
     out = output_dir or job_path(spark, "stream_registration_upserts", source_dir, STATE_LAYOUT)
     voters = spark.read.parquet(table_path(source_dir, VOTER_FILE))
@@ -124,7 +130,7 @@ def stream_registration_upserts(
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(changes_path))
     query = (
-        stream.writeStream.foreachBatch(_upsert_batch(spark, out, buckets, voters.columns, schema))
+        stream.writeStream.foreachBatch(_upsert_batch(spark, out, buckets, schema))
         .option("checkpointLocation", out + "/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -135,5 +141,8 @@ def stream_registration_upserts(
 
 def read_current(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
     """The current registration table kept by the stream at ``out``."""
-    current = spark.read.parquet(out + "/current")
-    return current.where(F.col("voter_id").isNotNull()).select(*columns)
+    parts = spark.read.parquet(out + "/current")
+    last_whole = parts.where(F.col(WHOLE).cast("boolean")).agg(F.max(PART)).first()[0]
+    parts = parts.where(F.col(PART) >= last_whole)
+    newest = parts.groupBy("voter_id").agg(F.max(PART).alias(PART))
+    return parts.join(newest, ["voter_id", PART]).where(HAS_ROW).select(*columns)

@@ -58,6 +58,12 @@ def test_ranks_match_a_brute_force_count(spark, partitions):
             assert math.isclose(got[vid], w, rel_tol=1e-12, abs_tol=1e-12), vid
 
 
+@pytest.mark.parametrize("common", [1, 10**6])
+def test_ranks_do_not_depend_on_which_scores_are_common(spark, monkeypatch, common):
+    monkeypatch.setattr(reports, "MAX_COMMON_SCORES", common)
+    test_ranks_match_a_brute_force_count(spark, 3)
+
+
 def test_hot_county_spans_several_slices(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "voter_id bigint, county_code string, normalized_turnout double")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from civicscore.operators.feed import dedupe_vote_history
@@ -93,26 +96,58 @@ def test_registration_upserts_recover_from_a_failed_batch(spark, sf0001, monkeyp
     root, table_dir, rest = _staged_source(sf0001, "registration_changes")
     _arrive(table_dir, rest)
     out = tempfile.mkdtemp(prefix="civicscore-stream-out-")
-    real = upserts._write_buckets
+    real = upserts._write_part
     writes = {"current": 0}
 
-    def failing_once(df, path, mode):
-        if path.endswith("/current"):
-            writes["current"] += 1
-            if writes["current"] == 2:  # the first batch's rewrite, after its log append
-                raise RuntimeError("simulated loss of the job")
-        return real(df, path, mode)
+    def failing_once(*args, **kwargs):
+        writes["current"] += 1
+        if writes["current"] == 2:  # the first batch's rows, after its log append
+            raise RuntimeError("simulated loss of the job")
+        return real(*args, **kwargs)
 
-    monkeypatch.setattr(upserts, "_write_buckets", failing_once)
+    monkeypatch.setattr(upserts, "_write_part", failing_once)
     failed = False
     try:
         stream_registration_upserts(spark, root, output_dir=out, buckets=8)
     except Exception:
         failed = True
     assert failed
-    monkeypatch.setattr(upserts, "_write_buckets", real)
+    monkeypatch.setattr(upserts, "_write_part", real)
     current = stream_registration_upserts(spark, root, output_dir=out, buckets=8)
     voters = spark.read.parquet(os.path.join(sf0001, "voter_file.parquet"))
     changes = spark.read.parquet(os.path.join(sf0001, "registration_changes.parquet"))
     want = apply_registration_changes(voters, changes)
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
+
+
+def test_registration_upserts_write_only_the_named_voters(spark, sf0001):
+    root, table_dir, _ = _staged_source(sf0001, "registration_changes")
+    out = tempfile.mkdtemp(prefix="civicscore-stream-out-")
+    before = stream_registration_upserts(spark, root, output_dir=out, buckets=8)
+    voter = before.agg({"voter_id": "min"}).first()[0]
+    first_rows = before.where(f"voter_id != {voter}").collect()
+    files = {p: os.stat(p).st_mtime_ns for p in glob.glob(out + "/current/**/*.parquet", recursive=True)}
+
+    changes = pq.read_table(os.path.join(sf0001, "registration_changes.parquet"))
+    one = {c: None for c in changes.column_names} | {"change_id": 10**15, "voter_id": voter, "change_type": "REMOVE", "changed_at": datetime(2030, 1, 1)}
+    pq.write_table(pa.Table.from_pylist([one], schema=changes.schema), os.path.join(table_dir, "part-one.parquet"))
+    after = stream_registration_upserts(spark, root, output_dir=out, buckets=8).collect()
+    assert sorted(map(repr, after)) == sorted(map(repr, first_rows))
+    now = {p: os.stat(p).st_mtime_ns for p in glob.glob(out + "/current/**/*.parquet", recursive=True)}
+    assert files.items() <= now.items()
+    assert sum(pq.read_metadata(p).num_rows for p in now.keys() - files.keys()) == 1
+
+
+def test_registration_upserts_start_anew_from_a_whole_part(spark, sf0001, monkeypatch):
+    import civicscore.streaming.registrations as upserts
+
+    monkeypatch.setattr(upserts, "WHOLE_EVERY", 3)
+    root, table_dir, rest = _staged_source(sf0001, "registration_changes")
+    _arrive(table_dir, rest)
+    out = tempfile.mkdtemp(prefix="civicscore-stream-out-")
+    current = stream_registration_upserts(spark, root, output_dir=out, buckets=8, files_per_batch=1)
+    assert sorted(os.listdir(out + "/current/is_whole=true")) == ["batch=0", "batch=3"]
+    voters, changes = (spark.read.parquet(os.path.join(sf0001, t + ".parquet")) for t in ("voter_file", "registration_changes"))
+    want = apply_registration_changes(voters, changes)
+    assert current.count() == want.count()
+    assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
