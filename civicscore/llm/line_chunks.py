@@ -1,14 +1,14 @@
 """Passages that repeat across documents, removed but for their first place.
 
-A passage is a run of whole lines, blank lines aside. Two kinds of runs are compared:
+A passage is a run of whole lines, blank lines aside. Texts are cut into chunks of lines: a chunk
+ends where a rolling hash over the last two lines is even, and around every line of
+``PASSAGE_WORDS`` words or more. So a passage is cut alike wherever it stands, and its chunks of
+several lines are found again, however many words they have.
 
-* From every line on, the shortest run of ``PASSAGE_WORDS`` words or more, and likewise the
-  shortest one up to every line. Where such a run begins and ends depends on its own lines
-  alone, and the runs inside a passage cover all its lines. So a repeated passage of
-  ``PASSAGE_WORDS`` words or more goes in full, whatever stands around it.
-* Chunks of several lines with fewer words. A chunk ends where a rolling hash over the last two
-  lines is even, and around every line of ``PASSAGE_WORDS`` words or more. They find part of
-  the shorter passages.
+Only the chunks at a passage's two ends differ, as they take in lines around it. Further runs of
+lines complete it: from every line on, the shortest run of ``PASSAGE_WORDS`` words or more, and
+likewise the shortest one up to every line. Such a run depends on its own lines alone, so a
+repeated passage of ``PASSAGE_WORDS`` words or more goes in full, whatever stands around it.
 
 Runs are counted by hash, and those with a repeated hash are compared byte by byte. All but the
 first (by document id and place) are removed. Single short lines stay, however often they occur,
@@ -92,13 +92,15 @@ def _runs(lines: Column) -> Column:
     def chunks(ends: Column) -> Column:
         def chunk(last: Column, k: Column) -> Column:
             first = F.when(k == 0, 0).otherwise(F.get(ends, k - 1))
-            short = _words(F.slice(lines, first + 1, last - first)) < PASSAGE_WORDS
-            return F.when((last - first > 1) & short, run(first, last - first))
+            words = lambda without: _words(F.slice(lines, first + 1, last - first)) - without
+            # Shortest runs come below.
+            longer = words(F.greatest(F.get(lines, first)["words"], F.get(lines, last - 1)["words"])) >= PASSAGE_WORDS
+            return F.when((last - first > 1) & ((words(0) < PASSAGE_WORDS) | longer), run(first, last - first))
 
         return F.transform(ends, chunk)
 
     ends = F.filter(F.transform(lines, end), lambda e: e.isNotNull())
-    every = F.concat(F.transform(lines, onward), F.transform(lines, back), _bound(ends, chunks))
+    every = F.concat(_bound(ends, chunks), F.transform(lines, onward), F.transform(lines, back))
     return F.filter(every, lambda r: r.isNotNull())
 
 
