@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicscore.llm.joins import with_ids
-from civicscore.llm.words import NOT_LETTERS, Block, Spans, blocks, hashes, shingles, spans
+from civicscore.llm.words import NOT_LETTERS, Block, Spans, blocks, hashes, release_memory, shingles, spans
 from civicscore.session import materialize
 from civicscore.sources.tables import read_table
 
@@ -161,6 +161,7 @@ def _tiled(docs: DataFrame, items: list, min_match: int, coverage: float) -> Dat
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
             new = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *new], names=["doc_id", "item_id", "n_tiles", "n_matched", "coverage"])
+        release_memory()
 
     return docs.mapInArrow(run, "doc_id long, item_id long, n_tiles long, n_matched long, coverage double")
 

@@ -41,7 +41,7 @@ from pyspark.sql import types as T
 
 from civicscore.llm.components import connected_components
 from civicscore.llm.joins import with_ids
-from civicscore.llm.words import Block, add_columns, blocks, hashes, mixed, shingles, spans
+from civicscore.llm.words import Block, add_columns, blocks, hashes, mixed, release_memory, shingles, spans
 from civicscore.session import materialize
 from civicscore.sources.tables import read_table
 
@@ -144,6 +144,7 @@ def _shingle_lists(texts: DataFrame, near: Similarity) -> DataFrame:
                 starts = np.arange(0, len(parities) + 1, PARITY_BITS // 64, dtype=np.int32)
                 columns = [batch.column(0).slice(block.first, rows), lists, pa.ListArray.from_arrays(pa.array(starts), pa.array(parities))]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "shingles", "parities"])
+        release_memory()
 
     return texts.select("id", "text").mapInArrow(run, "id long, shingles array<long>, parities array<long>")
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicscore.llm.tokens import encoder, read_tokenizer, tokenizer_path, with_end_token
-from civicscore.llm.words import blocks
+from civicscore.llm.words import blocks, release_memory
 from civicscore.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,6 +109,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
                     pool, waiting = [], 0
         if pool:
             yield packed()
+        pool = []
+        release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE_SCHEMA)
 

@@ -151,6 +151,16 @@ def shingles(word_hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     return mixed(h[place]), place
 
 
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system.
+
+    Python workers outlive their tasks, and allocators keep what a task has freed. Without this,
+    a worker holds the peak of every kind of task it ever ran.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _column(values: np.ndarray) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values)
@@ -177,5 +187,6 @@ def add_columns(df: DataFrame, text_col: str, fields: list[T.StructField], measu
             parts = [measure(b) for b in blocks(batch.column(batch.schema.get_field_index(text_col)))]
             new = [_column(np.concatenate(p)) for p in zip(*parts)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *[f.name for f in fields]])
+        release_memory()
 
     return kept.mapInArrow(run, schema)
