@@ -56,12 +56,11 @@ def audit_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prepare_voters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Projected, filtered and checked voter rows with ``year_of_birth``.
+    """Projected, filtered and checked rows of the voter roll with ``year_of_birth``.
 
-    Fails on an empty kept set and on repeated kept rows.
+    Fails on an empty kept set, on repeated kept rows and on an unreadable birth date.
     """
-    spec = voter_spec(spark, source_dir)
-    return prepare.prepare_voters(voter_file(spark, source_dir), spec)
+    return checked_roll(spark, source_dir, voter_spec(spark, source_dir))
 
 
 def find_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
