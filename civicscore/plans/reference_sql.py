@@ -146,6 +146,13 @@ AUDIT_ROW_COUNTS_SQL = f"""
 SELECT count(*) AS rows_in, count(*) FILTER (WHERE {KEPT}) AS rows_kept FROM voter_file
 """
 
+PREPARE_VOTERS_SQL = f"""
+SELECT voter_id, party, dob, reg_date, COLUMNS(* EXCLUDE (voter_id, county_code, precinct, party, dob, reg_date, status)),
+       CASE WHEN dob IS NULL OR dob = 'null' THEN 2005
+            ELSE CAST(year(CAST(strptime(dob, '%m/%d/%Y') AS DATE)) AS INTEGER) END AS year_of_birth
+FROM voter_roll WHERE {KEPT}
+"""
+
 FIND_DUPLICATES_SQL = f"""
 SELECT * EXCLUDE (n), n AS n_copies
 FROM (
@@ -666,6 +673,7 @@ REFERENCE_SQL = {
     "load_voter_file": LOAD_VOTER_FILE_SQL,
     "filter_parties": FILTER_PARTIES_SQL,
     "audit_row_counts": AUDIT_ROW_COUNTS_SQL,
+    "prepare_voters": PREPARE_VOTERS_SQL,
     "find_duplicates": FIND_DUPLICATES_SQL,
     "find_duplicate_voter_ids": FIND_DUPLICATE_VOTER_IDS_SQL,
     "with_year_of_birth": WITH_YEAR_OF_BIRTH_SQL,

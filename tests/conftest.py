@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("voter_file", "election_calendar", "vote_history", "registration_changes", "turnout_labels")
+TABLES = ("voter_file", "election_calendar", "vote_history", "registration_changes", "turnout_labels", "voter_roll")
 
 
 def data_root() -> str:
