@@ -211,8 +211,9 @@ def score_auc(labeled: DataFrame, score_cols: list[str], label_col: str = "voted
     """Per score column: labeled rows, how many voted, and the area under the ROC curve.
 
     ``labeled`` holds one row per scored voter with its 0/1 outcome; a null score is read
-    as 0 (no evidence of turnout). The curve is computed exactly (no binning) by Spark
-    ML's evaluator, which groups rows by distinct score and sorts those across tasks.
+    as 0 (no evidence of turnout). Voters with equal scores and outcome are counted first;
+    Spark ML's evaluator then computes the exact curve (no binning) from the weighted
+    distinct scores, which it sorts across tasks.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
@@ -220,16 +221,16 @@ def score_auc(labeled: DataFrame, score_cols: list[str], label_col: str = "voted
 
     spark = labeled.sparkSession
     # Each curve is one pass; read them from one written copy, not the whole lineage.
-    labeled = materialize(labeled.select(*[_q(c) for c in score_cols], _q(label_col)))
+    counted = materialize(labeled.groupBy(*[_q(c) for c in score_cols], _q(label_col)).agg(F.count(F.lit(1)).alias("__n")))
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="__score", labelCol="__label", metricName="areaUnderROC", numBins=0
+        rawPredictionCol="__score", labelCol="__label", weightCol="__weight", metricName="areaUnderROC", numBins=0
     )
-    totals = labeled.agg(F.count(F.lit(1)).alias("n"), F.sum(label_col).alias("v")).first()
+    totals = counted.agg(F.sum("__n").alias("n"), F.sum(F.col(_q(label_col)) * F.col("__n")).alias("v")).first()
     rows = []
     for c in score_cols:
-        frame = labeled.select(
-            F.coalesce(F.col(_q(c)).cast("double"), F.lit(0.0)).alias("__score"),
-            F.col(label_col).cast("double").alias("__label"),
+        score = F.coalesce(F.col(_q(c)).cast("double"), F.lit(0.0))
+        frame = counted.groupBy(score.alias("__score"), F.col(_q(label_col)).cast("double").alias("__label")).agg(
+            F.sum("__n").cast("double").alias("__weight")
         )
-        rows.append((c, int(totals["n"]), int(totals["v"] or 0), float(evaluator.evaluate(frame))))
+        rows.append((c, int(totals["n"] or 0), int(totals["v"] or 0), float(evaluator.evaluate(frame))))
     return spark.createDataFrame(rows, "score string, voters bigint, voted bigint, auc double")

@@ -153,14 +153,17 @@ def with_normalized_turnout(
 def score_voters(prepared: DataFrame, spec: VoterSpec, keep_eligibility: bool = False) -> DataFrame:
     """Clean, weight, total and normalize: the full scoring chain, as one lazy plan.
 
-    ``prepared`` holds the scoring columns and ``year_of_birth``. Output columns: the
+    ``prepared`` holds the scoring columns and ``year_of_birth``; cleaned votes that it
+    already has stand for the raw history cells. Output columns: the
     role columns, ``year_of_birth``, ``effective_reg_date``, the cleaned columns, the
     weighted columns, ``weighted_turnout`` and ``normalized_turnout``.
     """
-    cleaned = with_cleaned_votes(prepared, spec, keep_eligibility=keep_eligibility)
+    has_votes = set(spec.cleaned_columns) <= set(prepared.columns)
+    cleaned = prepared if has_votes else with_cleaned_votes(prepared, spec, keep_eligibility=keep_eligibility)
     weighted = with_weighted_turnout(with_weighted_votes(cleaned, spec), spec)
     normalized = with_normalized_turnout(weighted)
-    extra = [c for c in prepared.columns if c not in spec.scoring_columns and c != YEAR_OF_BIRTH]
+    known = {*spec.scoring_columns, *spec.cleaned_columns, YEAR_OF_BIRTH, EFFECTIVE_REG_DATE}
+    extra = [c for c in prepared.columns if c not in known]
     cols = (
         list(spec.role_columns)
         + [YEAR_OF_BIRTH, EFFECTIVE_REG_DATE]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicscore.operators.history import with_cleaned_votes
 from civicscore.operators.prepare import (
     distinct_voter_rows,
     filter_parties,
@@ -49,6 +50,7 @@ def distinct_kept(
     keep_min: tuple[str, ...] = (),
     checkpoint: bool = True,
     scratch: Scratch | None = None,
+    cleaned: bool = False,
 ) -> DataFrame:
     """K: kept rows, rows equal in every scoring column taken once, with ``n_copies``.
 
@@ -56,9 +58,13 @@ def distinct_kept(
     ``checkpoint`` (for jobs that read K more than once, such as scoring's three
     passes) K is written once and an empty K fails the job; a job that reads K once
     keeps it lazy. With ``scratch`` the written copy is removed when the job ends.
+    With ``cleaned`` K holds the first recorded election and the cleaned votes instead of
+    the raw history cells, so later passes don't parse and compare text again.
     """
     kept = filter_parties(select_voter_columns(voters, spec, keep=keep_min), spec)
     k = distinct_voter_rows(kept, spec, keep_min=keep_min)
+    if cleaned:
+        k = with_cleaned_votes(k, spec).drop(*[e.code for e in spec.elections])
     if not checkpoint:
         return k
     k = scratch.table(k) if scratch is not None else materialize(k)
@@ -74,7 +80,7 @@ def score_distinct(
     voters: DataFrame, spec: VoterSpec, keep_min: tuple[str, ...] = (), scratch: Scratch | None = None
 ) -> DataFrame:
     """Score K: per-voter history columns, weights and cohort maxima taken over K."""
-    k = distinct_kept(voters, spec, keep_min=keep_min, scratch=scratch)
+    k = distinct_kept(voters, spec, keep_min=keep_min, scratch=scratch, cleaned=True)
     return score_voters(with_year_of_birth(k, spec), spec)
 
 

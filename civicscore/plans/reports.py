@@ -20,8 +20,8 @@ from civicscore.plans.common import (
 )
 from civicscore.session import job_path, materialize, replace_outputs, sibling, write_tables
 from civicscore.sources.tables import read_table
-from civicscore.sources.voter_file import check_voter_columns, select_voter_columns
-from civicscore.spec import EFFECTIVE_REG_DATE, NORMALIZED_TURNOUT
+from civicscore.sources.voter_file import _q, check_voter_columns, select_voter_columns
+from civicscore.spec import EFFECTIVE_REG_DATE, NORMALIZED_TURNOUT, WEIGHTED_TURNOUT, YEAR_OF_BIRTH
 
 COUNTY = "county_code"
 
@@ -170,9 +170,13 @@ def turnout_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     score; they are left out of every curve and counted in ``left_out``.
     """
     spec = voter_spec(spark, source_dir)
-    scored = impute.impute_recent_registrants(score_distinct(voter_file(spark, source_dir), spec), spec)
-    counted = impute.history_counts(scored.drop("n_eligible"), spec)
-    smoothed = impute.bayes_smoothed_turnout(counted, impute.fit_beta_prior(counted))
+    scored = score_distinct(voter_file(spark, source_dir), spec)
+    # Imputation and the prior read the scores several times.
+    scored = materialize(scored.select("voter_id", YEAR_OF_BIRTH, *map(_q, spec.cleaned_columns), WEIGHTED_TURNOUT, NORMALIZED_TURNOUT))
+    imputed = impute.impute_recent_registrants(scored, spec)
+    counted = impute.history_counts(imputed.drop("n_eligible"), spec)
+    prior = impute.fit_beta_prior(impute.history_counts(scored, spec))
+    smoothed = impute.bayes_smoothed_turnout(counted, prior)
     labels = read_table(spark, source_dir, TURNOUT_LABELS).select("voter_id", "voted")
     scores = ["weighted_turnout", "normalized_turnout", "imputed_turnout", "smoothed_turnout"]
     labeled = materialize(smoothed.join(labels, "voter_id").select(*scores, "voted"))

@@ -7,6 +7,7 @@ import io
 from contextlib import redirect_stdout
 
 from civicscore.operators import prepare, scoring
+from civicscore.plans.common import score_distinct, voter_file, voter_spec
 from civicscore.spec import Election, VoterSpec
 
 
@@ -57,3 +58,11 @@ def test_many_elections_score_correctly(spark, scratch_dir):
     scored = scoring.score_voters(prepare.prepare_voters(df, spec, validate=False), spec).collect()
     assert len(scored) == 50
     assert all(r["normalized_turnout"] is None or 0 <= r["normalized_turnout"] <= 1 for r in scored)
+
+
+def test_scoring_reads_cleaned_votes_written_once(spark, sf0001):
+    spec = voter_spec(spark, sf0001)
+    plan = score_distinct(voter_file(spark, sf0001), spec)._jdf.queryExecution().optimizedPlan().toString()
+    for election in spec.elections:
+        assert f"{election.cleaned}#" in plan
+        assert f"{election.code}#" not in plan  # raw cells are read only while the votes are cleaned
